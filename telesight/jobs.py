@@ -8,11 +8,21 @@ parameters and returns the result DataFrame without collecting it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql import functions as F
+
+from telesight.functions.constants import DEFAULT_AS_OF, DEFAULT_INGEST_TS
+from telesight.operators import merge as M
+from telesight.operators import normalize as N
+from telesight.operators.derived import lead_aging as derive_lead_aging
+from telesight.operators.derived import rep_daily_calls as derive_rep_daily_calls
+from telesight.plans import loads as L
 from telesight.plans import reports as R
 from telesight.session import prepare
+from telesight.sources import feeds
+from telesight.sources import settings as S
 from telesight.sources.settings import read_config
-from telesight.sources.tables import Tables, load_tables
+from telesight.sources.store import SnapshotStore, materialize, new_run_folder
+from telesight.sources.tables import Tables, load_tables, read_table
 
 
 def _tables(spark: SparkSession, root: str) -> Tables:
@@ -123,3 +133,230 @@ def top_reps(spark: SparkSession, root: str) -> DataFrame:
 
 def zero_second_flags(spark: SparkSession, root: str) -> DataFrame:
     return R.zero_second_flags(_tables(spark, root))
+
+
+# Settings ----------------------------------------------------------------------
+
+
+def _store(spark: SparkSession, purpose: str) -> SnapshotStore:
+    """A fresh store for one run, under the session's checkpoint folder."""
+    return SnapshotStore(spark, new_run_folder(spark, purpose))
+
+
+def load_settings(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the settings sheet into the seeded settings and store them."""
+    t = _tables(spark, root)
+    store = _store(spark, "settings")
+    store.publish({"settings": S.load_settings(t.settings_sheet)})
+    return store.read("settings")
+
+
+def config_values(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return S.config_values(S.load_settings(t.settings_sheet))
+
+
+# Derived tables ------------------------------------------------------------------
+
+
+def rep_daily_calls(spark: SparkSession, root: str) -> DataFrame:
+    return derive_rep_daily_calls(_tables(spark, root).unique_calls)
+
+
+def lead_aging(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return derive_lead_aging(t.leads, t.unique_calls, DEFAULT_AS_OF)
+
+
+def refresh_derived_tables(spark: SparkSession, root: str) -> DataFrame:
+    return L.refresh_derived(_store(spark, "refresh"), _tables(spark, root), DEFAULT_AS_OF)
+
+
+# Feeds -------------------------------------------------------------------------
+
+
+def _crm_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed CRM rows, stored once so later steps scan typed columns."""
+    prepare(spark)
+    rows = feeds.read_crm_feed(read_table(spark, root, "crm_feed")).rows
+    return materialize(spark, N.with_parsed_dates(rows, N.CRM_DATE_FIELDS), "crm-rows")
+
+
+def _txn_rows(spark: SparkSession, root: str) -> DataFrame:
+    prepare(spark)
+    rows = feeds.read_txn_feed(read_table(spark, root, "txn_feed")).rows
+    return materialize(spark, N.with_parsed_dates(rows, N.TXN_DATE_FIELDS), "txn-rows")
+
+
+def _feed_columns(df: DataFrame) -> DataFrame:
+    return df.select(*[c for c in df.columns if not c.startswith("_ts_") and c != "landed_at"])
+
+
+def read_crm_feed(spark: SparkSession, root: str) -> DataFrame:
+    return _feed_columns(_crm_rows(spark, root))
+
+
+def read_txn_feed(spark: SparkSession, root: str) -> DataFrame:
+    return _feed_columns(_txn_rows(spark, root))
+
+
+def crm_team_leaders(spark: SparkSession, root: str) -> DataFrame:
+    return N.crm_team_leaders(_crm_rows(spark, root))
+
+
+def crm_reps(spark: SparkSession, root: str) -> DataFrame:
+    return N.crm_reps(_crm_rows(spark, root), DEFAULT_INGEST_TS)
+
+
+def classify_leads(spark: SparkSession, root: str) -> DataFrame:
+    return N.classify_leads(_crm_rows(spark, root))
+
+
+def _crm_lead_rows(spark: SparkSession, root: str) -> DataFrame:
+    """CRM rows whose lead dates parse (others are set aside)."""
+    rows = _crm_rows(spark, root)
+    return rows.filter(N.used_date_ok("Assign_Date", "assignOn") & N.used_date_ok("assignOn"))
+
+
+def crm_leads(spark: SparkSession, root: str) -> DataFrame:
+    return N.crm_leads(_crm_lead_rows(spark, root), DEFAULT_INGEST_TS)
+
+
+def crm_calls(spark: SparkSession, root: str) -> DataFrame:
+    return N.crm_calls(_crm_rows(spark, root), DEFAULT_INGEST_TS)
+
+
+def crm_followups(spark: SparkSession, root: str) -> DataFrame:
+    return N.crm_followups(_crm_rows(spark, root), DEFAULT_INGEST_TS)
+
+
+def txn_sales(spark: SparkSession, root: str) -> DataFrame:
+    return N.txn_sales(_txn_rows(spark, root), DEFAULT_INGEST_TS)
+
+
+def txn_sales_by_method(spark: SparkSession, root: str) -> DataFrame:
+    return N.txn_sales_by_method(_txn_rows(spark, root), DEFAULT_INGEST_TS)
+
+
+def txn_collections(spark: SparkSession, root: str) -> DataFrame:
+    return N.txn_collections(_txn_rows(spark, root), DEFAULT_INGEST_TS)
+
+
+# Merges ------------------------------------------------------------------------
+
+
+def _publish_one(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    store = _store(spark, f"merge-{name}")
+    L.publish_tables(store, {name: df})
+    return store.read(name)
+
+
+def merge_team_leaders(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    merged = M.merge_team_leaders(t.team_leaders, N.crm_team_leaders(_crm_rows(spark, root)))
+    return _publish_one(spark, "team_leaders", merged)
+
+
+def merge_reps(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    merged = M.merge_reps(t.bds, N.crm_reps(_crm_rows(spark, root), DEFAULT_INGEST_TS))
+    return _publish_one(spark, "bds", merged)
+
+
+def merge_leads(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    batch = N.crm_leads(_crm_lead_rows(spark, root), DEFAULT_INGEST_TS)
+    return _publish_one(spark, "leads", M.merge_leads(t.leads, batch))
+
+
+def merge_calls(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    batch = N.crm_calls(_crm_rows(spark, root), DEFAULT_INGEST_TS)
+    return _publish_one(spark, "calls", M.merge_calls(t.calls, batch))
+
+
+def merge_followups(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    batch = N.crm_followups(_crm_rows(spark, root), DEFAULT_INGEST_TS)
+    return _publish_one(spark, "followups", M.merge_followups(t.followups, batch))
+
+
+def txn_reps(spark: SparkSession, root: str) -> DataFrame:
+    """New placeholder reps; the rep table with them appended is stored."""
+    t = _tables(spark, root)
+    new = N.txn_reps(_txn_rows(spark, root), t.bds, DEFAULT_INGEST_TS)
+    stored = _publish_one(spark, "bds", t.bds.unionByName(new))
+    return stored.join(t.bds.select("bd_id"), "bd_id", "left_anti")
+
+
+def txn_leads(spark: SparkSession, root: str) -> DataFrame:
+    """New placeholder leads; the lead table with them appended is stored."""
+    t = _tables(spark, root)
+    new = N.txn_leads(_txn_rows(spark, root), t.leads, DEFAULT_INGEST_TS)
+    stored = _publish_one(spark, "leads", t.leads.unionByName(new))
+    return stored.join(t.leads.select("lead_id"), "lead_id", "left_anti")
+
+
+def merge_sales(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    batch = N.txn_sales(_txn_rows(spark, root), DEFAULT_INGEST_TS)
+    return _publish_one(spark, "sale_orders", M.merge_sales(t.sale_orders, batch))
+
+
+def merge_collections(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    batch = N.txn_collections(_txn_rows(spark, root), DEFAULT_INGEST_TS)
+    return _publish_one(spark, "collections", M.merge_collections(t.collections, batch))
+
+
+def merge_canonical_leads(spark: SparkSession, root: str) -> DataFrame:
+    """The older lead-shaped load, replayed with the stored leads as its feed."""
+    t = _tables(spark, root)
+    feed = t.leads.withColumn("seq", F.lit(0).cast("bigint"))
+    batch = M.canonical_lead_batch(feed, F.lit(DEFAULT_INGEST_TS).cast("timestamp_ntz"))
+    return _publish_one(spark, "leads", M.merge_canonical_leads(t.leads, batch))
+
+
+# Loads -------------------------------------------------------------------------
+
+
+def ingest_crm_feed(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    store = _store(spark, "ingest-crm")
+    L.load_crm(store, t, read_table(spark, root, "crm_feed"), DEFAULT_INGEST_TS, DEFAULT_AS_OF)
+    return store.read("leads")
+
+
+def ingest_txn_feed(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    store = _store(spark, "ingest-txn")
+    L.load_txn(store, t, read_table(spark, root, "txn_feed"), DEFAULT_INGEST_TS, DEFAULT_AS_OF)
+    return store.read("sale_orders")
+
+
+def sync_and_refresh(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    store = _store(spark, "sync")
+    return L.sync_and_refresh(
+        store, t, read_table(spark, root, "crm_feed"), read_table(spark, root, "txn_feed"),
+        DEFAULT_INGEST_TS, DEFAULT_AS_OF,
+    )
+
+
+def incremental_crm_sync(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    store = _store(spark, "incremental-crm")
+    L.incremental_crm_sync(store, t, read_table(spark, root, "crm_feed"))
+    return store.read("leads") if store.has("leads") else t.leads
+
+
+def ingest_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Run-log rows of a CRM and a payment load onto the given tables,
+    appended to the run log and read back from it."""
+    t = _tables(spark, root)
+    store = _store(spark, "ingest-stats")
+    rows = L.ingest_stats(
+        t, read_table(spark, root, "crm_feed"), read_table(spark, root, "txn_feed"), stage=store.stage
+    )
+    store.append_log("run_log", rows)
+    return store.read_log("run_log", L.RUN_LOG_SCHEMA)

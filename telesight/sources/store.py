@@ -18,6 +18,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telesight.sources.tables import SCHEMAS
+
 CATALOG = "_catalog"
 _CATALOG_SCHEMA = "table_name string, version string, path string, published_at timestamp"
 
@@ -46,6 +48,15 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return os.path.join(checkpoint_root(spark), "telesight", f"{purpose}-{stamp}-{uuid.uuid4().hex[:8]}")
 
 
+def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a new folder under the checkpoint root and read it
+    back: later steps scan the stored columns instead of recomputing (and
+    re-parsing) them, and the lineage is cut."""
+    path = new_run_folder(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 class SnapshotStore:
     """Versioned Parquet tables under one root folder."""
 
@@ -76,10 +87,14 @@ class SnapshotStore:
         return name in self.current()
 
     def read(self, name: str) -> DataFrame:
+        """The newest published version; partition columns added on write are dropped."""
         paths = self.current()
         if name not in paths:
             raise KeyError(f"table {name!r} has no published version in {self.root}")
-        return self.spark.read.parquet(paths[name])
+        df = self.spark.read.parquet(paths[name])
+        if name in SCHEMAS:
+            df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
+        return df
 
     def publish(
         self,
@@ -104,6 +119,12 @@ class SnapshotStore:
         )
         return written
 
+    def stage(self, name: str, df: DataFrame) -> DataFrame:
+        """Write an intermediate table of this store once and read it back."""
+        path = os.path.join(self.root, "_staging", f"{name}-{uuid.uuid4().hex[:8]}")
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
     def append_log(self, name: str, rows: DataFrame) -> None:
         """Append rows to a log table kept across runs (for example the run log)."""
         rows.coalesce(1).write.mode("append").parquet(os.path.join(self.root, "_logs", name))
