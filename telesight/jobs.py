@@ -7,6 +7,8 @@ parameters and returns the result DataFrame without collecting it.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,10 @@ from telesight.operators import merge as M
 from telesight.operators import normalize as N
 from telesight.operators.derived import lead_aging as derive_lead_aging
 from telesight.operators.derived import rep_daily_calls as derive_rep_daily_calls
+from telesight.operators import identity as ID
+from telesight.operators import intervals as IV
+from telesight.operators import sketches as SK
+from telesight.plans import insights as X
 from telesight.plans import loads as L
 from telesight.plans import reports as R
 from telesight.session import prepare
@@ -360,3 +366,129 @@ def ingest_stats(spark: SparkSession, root: str) -> DataFrame:
     )
     store.append_log("run_log", rows)
     return store.read_log("run_log", L.RUN_LOG_SCHEMA)
+
+
+# Analyses ----------------------------------------------------------------------
+
+
+def scope_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Rows kept per fact table for the month to date."""
+    return X.scope_counts(X.scope_tables(_tables(spark, root)))
+
+
+def lead_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    return X.lead_lifecycle(_tables(spark, root))
+
+
+def rep_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    return X.rep_daily_summary(_tables(spark, root))
+
+
+def campaign_performance(spark: SparkSession, root: str) -> DataFrame:
+    return X.campaign_performance(_tables(spark, root))
+
+
+def rapid_dial_bursts(spark: SparkSession, root: str) -> DataFrame:
+    return IV.rapid_dial_bursts(_tables(spark, root).unique_calls)
+
+
+def daily_manipulation(spark: SparkSession, root: str) -> DataFrame:
+    return X.daily_manipulation(_tables(spark, root))
+
+
+def match_followups(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    end_of_day = _dt.datetime.combine(DEFAULT_AS_OF, _dt.time(23, 59, 59))
+    return IV.match_followups(t.followups, t.unique_calls, end_of_day)
+
+
+def open_followups(spark: SparkSession, root: str) -> DataFrame:
+    return X.open_followups(_tables(spark, root))
+
+
+def rep_productivity(spark: SparkSession, root: str) -> DataFrame:
+    return X.rep_productivity(_tables(spark, root))
+
+
+def hourly_heatmap(spark: SparkSession, root: str) -> DataFrame:
+    return X.hourly_heatmap(_tables(spark, root))
+
+
+def cohort_conversion(spark: SparkSession, root: str) -> DataFrame:
+    return X.cohort_conversion(_tables(spark, root))
+
+
+def source_trend(spark: SparkSession, root: str) -> DataFrame:
+    return X.source_trend(_tables(spark, root))
+
+
+def revenue_attribution(spark: SparkSession, root: str) -> DataFrame:
+    return X.revenue_attribution(_tables(spark, root))
+
+
+def revenue_quality(spark: SparkSession, root: str) -> DataFrame:
+    return X.revenue_quality(_tables(spark, root))
+
+
+def crm_discipline(spark: SparkSession, root: str) -> DataFrame:
+    return X.crm_discipline(_tables(spark, root))
+
+
+def kpi_series(spark: SparkSession, root: str) -> DataFrame:
+    return X.kpi_series(_tables(spark, root))
+
+
+def kpi_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return X.kpi_anomalies(_tables(spark, root))
+
+
+def threshold_alerts(spark: SparkSession, root: str) -> DataFrame:
+    t, cfg = _with_config(spark, root)
+    return X.threshold_alerts(t, cfg)
+
+
+def daily_leaders(spark: SparkSession, root: str) -> DataFrame:
+    return X.daily_leaders(_tables(spark, root))
+
+
+def reallocation_triggers(spark: SparkSession, root: str) -> DataFrame:
+    return X.reallocation_triggers(_tables(spark, root))
+
+
+def lead_allocation(spark: SparkSession, root: str) -> DataFrame:
+    return X.lead_allocation(_tables(spark, root))
+
+
+def coaching_benchmarks(spark: SparkSession, root: str) -> DataFrame:
+    return X.coaching_benchmarks(_tables(spark, root))
+
+
+def call_quality(spark: SparkSession, root: str) -> DataFrame:
+    return X.call_quality(_tables(spark, root))
+
+
+def forecast_scenarios(spark: SparkSession, root: str) -> DataFrame:
+    t, cfg = _with_config(spark, root)
+    return X.forecast_scenarios(t, cfg)
+
+
+def normalize_contacts(spark: SparkSession, root: str) -> DataFrame:
+    return ID.normalize_contacts(_tables(spark, root).leads)
+
+
+def contact_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return ID.contact_identity_clusters(_tables(spark, root).leads)
+
+
+def approx_leads_per_rep_day(spark: SparkSession, root: str) -> DataFrame:
+    return SK.approx_leads_per_rep_day(_tables(spark, root).unique_calls)
+
+
+def approx_call_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return SK.approx_call_duration_quantiles(_tables(spark, root).unique_calls)
+
+
+def dedupe_call_log(spark: SparkSession, root: str) -> DataFrame:
+    """One row per call, stored as a calls snapshot partitioned by call day."""
+    t = _tables(spark, root)
+    return _publish_one(spark, "calls", t.unique_calls)
