@@ -20,7 +20,9 @@ from telesight.operators.derived import rep_daily_calls as derive_rep_daily_call
 from telesight.operators import identity as ID
 from telesight.operators import intervals as IV
 from telesight.operators import sketches as SK
+from telesight.plans import audit as A
 from telesight.plans import insights as X
+from telesight.plans import propensity as P
 from telesight.plans import loads as L
 from telesight.plans import reports as R
 from telesight.session import prepare
@@ -492,3 +494,16 @@ def dedupe_call_log(spark: SparkSession, root: str) -> DataFrame:
     """One row per call, stored as a calls snapshot partitioned by call day."""
     t = _tables(spark, root)
     return _publish_one(spark, "calls", t.unique_calls)
+
+
+def audit_constraints(spark: SparkSession, root: str) -> DataFrame:
+    return A.audit_constraints(_tables(spark, root))
+
+
+def dashboard_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    t, cfg = _with_config(spark, root)
+    return A.dashboard_snapshot(_store(spark, "dashboard"), t, cfg)
+
+
+def lead_conversion_propensity(spark: SparkSession, root: str) -> DataFrame:
+    return P.lead_conversion_propensity(_tables(spark, root))
