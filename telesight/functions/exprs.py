@@ -88,9 +88,21 @@ def ratio_or_null(num: Column, den: Column) -> Column:
     return F.when(d != 0, num.cast("double") / d)
 
 
+# Exact decimal type used for rounded ratios, so 115/400 is 28.75% and
+# rounds to 28.8 rather than to binary floating point's 28.7499...
+EXACT = "decimal(28,8)"
+
+
+def round_ratio(num: Column, den: Column, places: int, factor: int = 1) -> Column:
+    """num x factor / den, rounded half away from zero in exact decimal
+    arithmetic, as double; 0 for a zero or null denominator."""
+    n, d = num.cast(EXACT), den.cast(EXACT)
+    return F.when(d.isNull() | (d == 0), F.lit(0.0)).otherwise(F.round(n * F.lit(factor) / d, places).cast("double"))
+
+
 def pct(num: Column, den: Column, places: int = 1) -> Column:
     """Percentage rounded half away from zero; 0 for a zero denominator."""
-    return round_half_away(ratio(num, den) * F.lit(100.0), places)
+    return round_ratio(num, den, places, 100)
 
 
 def money(c: str | Column) -> Column:
@@ -130,4 +142,5 @@ def day_of(ts: str | Column) -> Column:
 
 def monday_of(d: str | Column) -> Column:
     """Monday of the ISO week holding the date, as a date."""
-    return F.date_trunc("week", col(d).cast("timestamp")).cast("date")
+    c = col(d)
+    return F.date_sub(c, (F.dayofweek(c) + 5) % 7)

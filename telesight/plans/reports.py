@@ -32,6 +32,7 @@ from telesight.functions.exprs import (
     pct,
     ratio,
     round_half_away,
+    round_ratio,
     temperature_risk_value,
 )
 from telesight.operators.derived import aged_open_leads, lead_aging, rep_daily_calls
@@ -264,15 +265,15 @@ def rep_scorecard(t: Tables, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
         F.coalesce(F.col("tl_name"), F.lit("—")).alias("tl"),
         F.col("assigned").cast("bigint"),
         F.col("contacted").cast("bigint"),
-        round_half_away(F.col("penetration") * 100, 1).alias("penetration_pct"),
+        pct(F.col("contacted"), F.col("assigned")).alias("penetration_pct"),
         F.col("connected_calls").cast("bigint"),
-        round_half_away(F.col("talktime_seconds") / F.lit(3600.0), 1).alias("talktime_hours"),
-        round_half_away(F.col("chase") * 100, 1).alias("chase_pct"),
+        round_ratio(F.col("talktime_seconds"), F.lit(3600), 1).alias("talktime_hours"),
+        pct(F.col("fu_done"), F.col("fu_total")).alias("chase_pct"),
         F.col("sales").cast("bigint"),
         F.col("monthly_leads").cast("bigint"),
         F.col("monthly_converted").cast("bigint"),
         pct(F.col("monthly_converted"), F.col("monthly_leads")).alias("monthly_cvr_pct"),
-        round_half_away(F.col("rolling_cvr") * 100, 1).alias("rolling_cvr_pct"),
+        pct(F.col("sales"), F.col("assigned")).alias("rolling_cvr_pct"),
         money("revenue").alias("revenue"),
         F.col("manip").alias("manipulation_score"),
         round_half_away(F.col("score_raw"), 2).alias("bd_score"),
@@ -288,9 +289,8 @@ def manipulation_scores(t: Tables) -> DataFrame:
     a = rep_activity(t).filter(F.col("status") == "Active")
     total, zero = F.col("total_calls"), F.col("zero_sec_calls")
     conn, talk = F.col("connected_calls"), F.col("talktime_seconds")
-    share_pct = ratio(zero, total) * 100
     fired = [
-        (zero * 10 > total, 20, F.format_string("zero-sec +20 (%d%%)", round_half_away(share_pct, 0).cast("bigint"))),
+        (zero * 10 > total, 20, F.format_string("zero-sec +20 (%d%%)", round_ratio(zero, total, 0, 100).cast("bigint"))),
         (F.col("late_calls") > 2, 10, F.format_string("after-hrs +10 (%d)", F.col("late_calls"))),
         (F.col("fu_missed") > 3, 15, F.format_string("ghost-FU +15 (%d)", F.col("fu_missed"))),
         ((conn > 0) & (talk < conn * 30), 10, F.lit("avg-dur +10")),
@@ -352,11 +352,11 @@ def team_scorecard(t: Tables) -> DataFrame:
         "tl_name",
         F.col("bd_count").cast("bigint"),
         F.col("leads").cast("bigint"),
-        round_half_away(pen * 100, 1).alias("penetration_pct"),
+        pct(F.col("contacted"), F.col("leads")).alias("penetration_pct"),
         pct(F.col("sales"), F.col("leads")).alias("team_cvr_pct"),
-        round_half_away(real * 100, 1).alias("real_cvr_pct"),
+        pct(F.col("sales"), F.col("contacted")).alias("real_cvr_pct"),
         money("revenue").alias("revenue"),
-        round_half_away(chase * 100, 1).alias("chase_pct"),
+        pct(F.col("fu_done"), F.col("fu_total")).alias("chase_pct"),
         coaching.alias("coaching_score"),
     )
 
@@ -475,7 +475,7 @@ def followup_kpis(t: Tables, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
         "due_today",
         "done_today",
         "overdue",
-        F.coalesce(round_half_away(F.col("mean_gap") / 24, 1), F.lit(0.0)).alias("avg_fu_gap_days"),
+        F.coalesce(round_ratio(F.col("mean_gap"), F.lit(24), 1), F.lit(0.0)).alias("avg_fu_gap_days"),
         pct(F.col("done"), F.col("total")).alias("chase_compliance_pct"),
         "hot_leads_missed",
     )
@@ -495,7 +495,7 @@ def overdue_followups(t: Tables, n: int = 20) -> DataFrame:
         "lead_id",
         "bd",
         "scheduled_date",
-        F.coalesce(round_half_away(F.col("gap_hours") / 24, 1), F.lit(0.0)).alias("days_overdue"),
+        F.coalesce(round_ratio(F.col("gap_hours"), F.lit(24), 1), F.lit(0.0)).alias("days_overdue"),
         "temperature",
         temperature_risk_value("temperature").alias("revenue_at_risk"),
     )
@@ -527,7 +527,8 @@ def leakage_summary(t: Tables, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     hot = fus.agg(count_if(_hot_missed(fus)).alias("expired_hot"))
     base = one_row(aging, lead_counts, hot, sales, reached)
     cvr_raw = F.col("orders").cast("double") / F.greatest(F.lit(1), F.col("reached")).cast("double")
-    base = base.withColumn("cvr", F.when(cvr_raw == 0, F.lit(LEAKAGE_FALLBACK_CVR)).otherwise(cvr_raw))
+    base = base.withColumn("cvr_raw", cvr_raw)
+    base = base.withColumn("cvr", F.when(F.col("cvr_raw") == 0, F.lit(LEAKAGE_FALLBACK_CVR)).otherwise(cvr_raw))
 
     def price(c: str) -> F.Column:
         return js_int(F.col(c) * F.col("cvr") * F.lit(float(TICKET)))
@@ -544,7 +545,9 @@ def leakage_summary(t: Tables, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
         *[F.col(c).cast("bigint") for c, _ in names],
         *[price(c).alias(v) for c, v in names],
         total.alias("total_leakage"),
-        round_half_away(F.col("cvr") * 100, 2).alias("real_cvr_used"),
+        F.when(F.col("cvr_raw") == 0, F.lit(LEAKAGE_FALLBACK_CVR * 100))
+        .otherwise(round_ratio(F.col("orders"), F.greatest(F.lit(1), F.col("reached")), 2, 100))
+        .alias("real_cvr_used"),
         F.lit(TICKET).cast("bigint").alias("avg_ticket"),
     )
 
