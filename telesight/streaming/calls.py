@@ -123,8 +123,10 @@ def dropped_rows(query: StreamingQuery) -> int:
     """Rows the stream's watermark dropped as too late, over its recent progress."""
     total = 0
     for p in query.recentProgress:
-        for op in p.get("stateOperators", []) if isinstance(p, dict) else []:
-            total += int(op.get("numRowsDroppedByWatermark", 0) or 0)
+        ops = p.get("stateOperators", []) if isinstance(p, dict) else getattr(p, "stateOperators", [])
+        for op in ops:
+            n = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else getattr(op, "numRowsDroppedByWatermark", 0)
+            total += int(n or 0)
     return total
 
 
