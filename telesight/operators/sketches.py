@@ -60,3 +60,18 @@ def approx_call_duration_quantiles(unique_calls: DataFrame) -> DataFrame:
             F.col("q")[1].cast("int").alias("p90_sec"),
         )
     )
+
+
+def rep_weekly_reach(unique_calls: DataFrame) -> DataFrame:
+    """Per rep and Monday week: calls and approximate distinct leads, rolled
+    up by merging the rep-day sketches rather than rescanning calls."""
+    days = rep_day_lead_sketches(unique_calls)
+    week = F.date_sub("call_date", (F.dayofweek("call_date") + 5) % 7)
+    return (
+        days.groupBy("bd_id", week.alias("week_start"))
+        .agg(F.sum("total_calls").alias("total_calls"), F.hll_union_agg("lead_sketch").alias("s"))
+        .select(
+            "bd_id", "week_start", F.col("total_calls").cast("bigint"),
+            F.hll_sketch_estimate("s").cast("bigint").alias("approx_unique_leads"),
+        )
+    )
