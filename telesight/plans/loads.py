@@ -30,6 +30,13 @@ PARTITIONS = {
     "calls": ["call_day"],
     "sale_orders": ["sale_month"],
 }
+# Range keys for partitioned writes: each task gets a contiguous run of
+# partition values (few files per folder), and a very large day or month is
+# still split across tasks by the key.
+RANGE_KEYS = {
+    "calls": ["call_day", "call_id"],
+    "sale_orders": ["sale_month", "order_id"],
+}
 RUN_LOG_SCHEMA = (
     "feed string, rows_received bigint, rows_quarantined bigint, leads_upserted bigint, "
     "calls_upserted bigint, followups_upserted bigint, reps_created bigint, leads_created bigint, "
@@ -54,10 +61,13 @@ def _with_partition_columns(name: str, df: DataFrame) -> DataFrame:
 
 
 def publish_tables(store: SnapshotStore, tables: dict[str, DataFrame]) -> None:
-    store.publish(
-        {n: _with_partition_columns(n, df) for n, df in tables.items()},
-        {n: PARTITIONS[n] for n in tables if n in PARTITIONS},
-    )
+    laid_out = {}
+    for n, df in tables.items():
+        df = _with_partition_columns(n, df)
+        if n in RANGE_KEYS:
+            df = df.repartitionByRange(*RANGE_KEYS[n])
+        laid_out[n] = df
+    store.publish(laid_out, {n: PARTITIONS[n] for n in tables if n in PARTITIONS})
 
 
 # ---------------------------------------------------------------------------

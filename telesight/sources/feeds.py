@@ -60,6 +60,15 @@ def _value(x: F.Column, kind: F.Column, keep_raw: bool) -> F.Column:
     )
 
 
+def spread_for_parsing(feed: DataFrame) -> DataFrame:
+    """Parsing JSON is CPU-bound: a feed read as fewer input splits than the
+    cluster has cores (one small landed file) is spread over all cores first."""
+    cores = feed.sparkSession.sparkContext.defaultParallelism
+    if feed.rdd.getNumPartitions() >= cores:
+        return feed
+    return feed.repartition(cores)
+
+
 def read_feed(feed: DataFrame, fields: tuple[str, ...], raw_fields: tuple[str, ...] = ()) -> FeedRead:
     """Parse a landed feed (file_name, pos, landed_at, payload) into one
     string column per field, numbered by (landed_at, file_name, pos).
@@ -67,6 +76,7 @@ def read_feed(feed: DataFrame, fields: tuple[str, ...], raw_fields: tuple[str, .
     The payload is parsed once; each field is extracted once, its JSON type
     named once, and only then turned into text, so no expression repeats.
     """
+    feed = spread_for_parsing(feed)
     v = F.try_parse_json("payload")
     is_object = v.isNotNull() & F.ltrim(F.col("payload")).startswith("{")
     keys = ["file_name", "pos", "landed_at"]

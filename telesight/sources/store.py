@@ -14,6 +14,7 @@ import datetime as dt
 import os
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,14 +105,19 @@ class SnapshotStore:
         """Write every table as a new version, then publish them together."""
         partition_by = partition_by or {}
         version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
-        written: dict[str, str] = {}
-        for name, df in tables.items():
-            path = os.path.join(self.root, name, f"v={version}")
-            writer = df.write.mode("errorifexists")
+        written = {name: os.path.join(self.root, name, f"v={version}") for name in tables}
+
+        def write(name: str) -> None:
+            writer = tables[name].write.mode("errorifexists")
             if partition_by.get(name):
                 writer = writer.partitionBy(*partition_by[name])
-            writer.parquet(path)
-            written[name] = path
+            writer.parquet(written[name])
+
+        # Independent tables are written as concurrent Spark jobs; the
+        # catalog row that publishes them is appended only after all succeed.
+        with ThreadPoolExecutor(max_workers=max(1, min(len(tables), 8))) as pool:
+            for f in [pool.submit(write, n) for n in tables]:
+                f.result()
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         rows = [(n, version, p, now) for n, p in written.items()]
         self.spark.createDataFrame(rows, _CATALOG_SCHEMA).coalesce(1).write.mode("append").parquet(
