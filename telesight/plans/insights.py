@@ -381,49 +381,65 @@ def source_trend(t: Tables, as_of: dt.date = DEFAULT_AS_OF, weeks: int = 13, dro
 
 def revenue_attribution(t: Tables) -> DataFrame:
     """Revenue per rep, team and source, with share of all confirmed net and
-    revenue per lead, per contacted lead and per talk hour."""
+    revenue per lead, per contacted lead and per talk hour.
+
+    Orders and calls are first aggregated per rep and per lead; teams roll up
+    the per-rep figures and sources the per-lead ones, so no raw fact row is
+    joined to another table.
+    """
     leads = with_contacted_flag(t.leads.select("lead_id", "assigned_bd_id", "source"), t.unique_calls)
-    rep_team = t.bds.select("bd_id", "team_leader_id")
-    orders = t.sale_orders.filter(confirmed()).select("bd_id", "lead_id", "net_amount")
-    talk = t.unique_calls.select("bd_id", "lead_id", F.coalesce(F.col("duration_seconds"), F.lit(0)).alias("d"))
-
-    def facts(rev: DataFrame, lds: DataFrame, tk: DataFrame) -> DataFrame:
-        r = rev.groupBy("g").agg(F.sum("net_amount").alias("revenue"))
-        ld = lds.groupBy("g").agg(F.count(F.lit(1)).alias("leads"), count_if(F.col("contacted")).alias("contacted"))
-        th = tk.groupBy("g").agg((F.sum("d") / F.lit(3600.0)).alias("talk_hours"))
-        keys = r.select("g").unionByName(ld.select("g")).unionByName(th.select("g")).distinct()
+    orders = t.sale_orders.filter(confirmed())
+    calls = t.unique_calls.withColumn("d", F.coalesce(F.col("duration_seconds"), F.lit(0)))
+
+    def per(df: DataFrame, key: str, **aggs) -> DataFrame:
+        return df.groupBy(F.col(key).alias("g")).agg(*[v.alias(k) for k, v in aggs.items()])
+
+    rev_rep = per(orders, "bd_id", revenue=F.sum("net_amount"))
+    lead_rep = per(leads, "assigned_bd_id", leads=F.count(F.lit(1)), contacted=count_if(F.col("contacted")))
+    talk_rep = per(calls, "bd_id", talk=F.sum("d"))
+    rev_lead = per(orders, "lead_id", revenue=F.sum("net_amount"))
+    talk_lead = per(calls, "lead_id", talk=F.sum("d"))
+
+    def outer(*frames: DataFrame) -> DataFrame:
+        keys = reduce(lambda a, b: a.unionByName(b), [f.select("g") for f in frames]).distinct()
         out = keys
-        for f in (r, ld, th):
+        for f in frames:
             f = f.withColumnRenamed("g", "_g")
             out = out.join(f, out["g"].eqNullSafe(f["_g"]), "left").drop("_g")
         return out
 
-    rep = facts(
-        orders.withColumnRenamed("bd_id", "g"),
-        leads.withColumnRenamed("assigned_bd_id", "g"),
-        talk.withColumnRenamed("bd_id", "g"),
-    ).withColumn("level", F.lit("rep"))
-
-    def to_team(df: DataFrame, col: str) -> DataFrame:
-        return df.join(rep_team, df[col] == rep_team["bd_id"], "left").select(
-            df["*"], F.col("team_leader_id").alias("g")
+    rep = outer(rev_rep, lead_rep, talk_rep)
+    team_of = t.bds.select(F.col("bd_id").alias("_rep"), "team_leader_id")
+    team = (
+        rep.join(team_of, rep["g"] == team_of["_rep"], "left")
+        .groupBy(F.col("team_leader_id").alias("g"))
+        .agg(F.sum("revenue").alias("revenue"), F.sum("leads").alias("leads"),
+             F.sum("contacted").alias("contacted"), F.sum("talk").alias("talk"))
+    )
+    source_of = t.leads.select(F.col("lead_id").alias("_lead"), "source")
+
+    def by_source(df: DataFrame, col: str) -> DataFrame:
+        return (
+            df.join(source_of, df["g"] == source_of["_lead"], "left")
+            .groupBy(F.col("source").alias("g"))
+            .agg(F.sum(col).alias(col))
         )
 
-    team = facts(to_team(orders, "bd_id"), to_team(leads, "assigned_bd_id"), to_team(talk.withColumnRenamed("bd_id", "caller"), "caller")).withColumn(
-        "level", F.lit("team")
+    source = outer(
+        by_source(rev_lead, "revenue"),
+        per(leads, "source", leads=F.count(F.lit(1)), contacted=count_if(F.col("contacted"))),
+        by_source(talk_lead, "talk"),
     )
-    lead_source = t.leads.select("lead_id", F.col("source").alias("g"))
-    source = facts(
-        orders.join(lead_source, "lead_id", "left"),
-        leads.withColumnRenamed("source", "g"),
-        talk.join(lead_source, "lead_id", "left"),
-    ).withColumn("level", F.lit("source"))
     total = orders.agg(F.sum("net_amount").alias("total"))
-    allg = _union_all([rep, team, source]).crossJoin(total)
+    allg = _union_all([
+        rep.withColumn("level", F.lit("rep")),
+        team.withColumn("level", F.lit("team")),
+        source.withColumn("level", F.lit("source")),
+    ]).crossJoin(total)
     rev = money(F.coalesce(F.col("revenue"), F.lit(0)))
     leads_n = F.coalesce(F.col("leads"), F.lit(0))
     contacted_n = F.coalesce(F.col("contacted"), F.lit(0))
-    hours = F.coalesce(F.col("talk_hours"), F.lit(0.0))
+    hours = F.coalesce(F.col("talk"), F.lit(0)) / F.lit(3600.0)
     return allg.select(
         "level",
         F.col("g").alias("group_id"),
