@@ -31,6 +31,10 @@ def _norm(v):
         return None
     if isinstance(v, np.generic):
         return _norm(v.item())
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, tuple):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, (pd.Timestamp,)):
