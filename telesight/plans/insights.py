@@ -383,74 +383,71 @@ def revenue_attribution(t: Tables) -> DataFrame:
     """Revenue per rep, team and source, with share of all confirmed net and
     revenue per lead, per contacted lead and per talk hour.
 
-    Orders and calls are first aggregated per rep and per lead; teams roll up
-    the per-rep figures and sources the per-lead ones, so no raw fact row is
-    joined to another table.
+    Orders and calls are aggregated once to (rep, lead) grain; each fact row
+    is then expanded into its three group keys (rep, the rep's team, the
+    lead's source) and a single grouped aggregate over the tagged union
+    computes every level at once.
     """
-    leads = with_contacted_flag(t.leads.select("lead_id", "assigned_bd_id", "source"), t.unique_calls)
-    orders = t.sale_orders.filter(confirmed())
-    calls = t.unique_calls.withColumn("d", F.coalesce(F.col("duration_seconds"), F.lit(0)))
-
-    def per(df: DataFrame, key: str, **aggs) -> DataFrame:
-        return df.groupBy(F.col(key).alias("g")).agg(*[v.alias(k) for k, v in aggs.items()])
-
-    rev_rep = per(orders, "bd_id", revenue=F.sum("net_amount"))
-    lead_rep = per(leads, "assigned_bd_id", leads=F.count(F.lit(1)), contacted=count_if(F.col("contacted")))
-    talk_rep = per(calls, "bd_id", talk=F.sum("d"))
-    rev_lead = per(orders, "lead_id", revenue=F.sum("net_amount"))
-    talk_lead = per(calls, "lead_id", talk=F.sum("d"))
-
-    def outer(*frames: DataFrame) -> DataFrame:
-        keys = reduce(lambda a, b: a.unionByName(b), [f.select("g") for f in frames]).distinct()
-        out = keys
-        for f in frames:
-            f = f.withColumnRenamed("g", "_g")
-            out = out.join(f, out["g"].eqNullSafe(f["_g"]), "left").drop("_g")
-        return out
-
-    rep = outer(rev_rep, lead_rep, talk_rep)
-    team_of = t.bds.select(F.col("bd_id").alias("_rep"), "team_leader_id")
-    team = (
-        rep.join(team_of, rep["g"] == team_of["_rep"], "left")
-        .groupBy(F.col("team_leader_id").alias("g"))
-        .agg(F.sum("revenue").alias("revenue"), F.sum("leads").alias("leads"),
-             F.sum("contacted").alias("contacted"), F.sum("talk").alias("talk"))
-    )
-    source_of = t.leads.select(F.col("lead_id").alias("_lead"), "source")
-
-    def by_source(df: DataFrame, col: str) -> DataFrame:
-        return (
-            df.join(source_of, df["g"] == source_of["_lead"], "left")
-            .groupBy(F.col("source").alias("g"))
-            .agg(F.sum(col).alias(col))
-        )
-
-    source = outer(
-        by_source(rev_lead, "revenue"),
-        per(leads, "source", leads=F.count(F.lit(1)), contacted=count_if(F.col("contacted"))),
-        by_source(talk_lead, "talk"),
-    )
-    total = orders.agg(F.sum("net_amount").alias("total"))
-    allg = _union_all([
-        rep.withColumn("level", F.lit("rep")),
-        team.withColumn("level", F.lit("team")),
-        source.withColumn("level", F.lit("source")),
-    ]).crossJoin(total)
-    rev = money(F.coalesce(F.col("revenue"), F.lit(0)))
-    leads_n = F.coalesce(F.col("leads"), F.lit(0))
-    contacted_n = F.coalesce(F.col("contacted"), F.lit(0))
-    hours = F.coalesce(F.col("talk"), F.lit(0)) / F.lit(3600.0)
-    return allg.select(
+    rev = (
+        t.sale_orders.filter(confirmed())
+        .groupBy("bd_id", "lead_id")
+        .agg(F.sum("net_amount").cast("decimal(38,2)").alias("revenue"))
+    )
+    talk = t.unique_calls.groupBy("bd_id", "lead_id").agg(
+        F.sum(F.coalesce(F.col("duration_seconds"), F.lit(0))).cast("bigint").alias("talk")
+    )
+    team_of = t.bds.select("bd_id", "team_leader_id")
+    source_of = t.leads.select("lead_id", "source")
+    zero_rev = F.lit(0).cast("decimal(38,2)")
+
+    def keyed(df: DataFrame, rep_col: str) -> DataFrame:
+        """Adds the team of ``rep_col`` and the source of lead_id."""
+        with_team = df.join(team_of.withColumnRenamed("bd_id", rep_col), rep_col, "left")
+        return with_team if "source" in df.columns else with_team.join(source_of, "lead_id", "left")
+
+    facts = _union_all([
+        keyed(rev, "bd_id").select(
+            F.col("bd_id").alias("rep"), "team_leader_id", "source", "revenue",
+            F.lit(0).alias("n"), F.lit(0).alias("k"), F.lit(0).cast("bigint").alias("talk"),
+        ),
+        keyed(talk, "bd_id").select(
+            F.col("bd_id").alias("rep"), "team_leader_id", "source", zero_rev.alias("revenue"),
+            F.lit(0).alias("n"), F.lit(0).alias("k"), "talk",
+        ),
+        keyed(
+            with_contacted_flag(t.leads.select("lead_id", "assigned_bd_id", "source"), t.unique_calls),
+            "assigned_bd_id",
+        ).select(
+            F.col("assigned_bd_id").alias("rep"), "team_leader_id", "source", zero_rev.alias("revenue"),
+            F.lit(1).alias("n"), F.when(F.col("contacted"), 1).otherwise(0).alias("k"),
+            F.lit(0).cast("bigint").alias("talk"),
+        ),
+    ])
+    levels = F.explode(F.array(
+        F.struct(F.lit("rep").alias("level"), F.col("rep").alias("g")),
+        F.struct(F.lit("team").alias("level"), F.col("team_leader_id").alias("g")),
+        F.struct(F.lit("source").alias("level"), F.col("source").alias("g")),
+    ))
+    g = (
+        facts.select(levels.alias("x"), "revenue", "n", "k", "talk")
+        .groupBy(F.col("x.level").alias("level"), F.col("x.g").alias("g"))
+        .agg(F.sum("revenue").alias("revenue"), F.sum("n").alias("leads"), F.sum("k").alias("contacted"),
+             F.sum("talk").alias("talk"))
+    )
+    total = rev.agg(F.sum("revenue").alias("total"))
+    r = money(F.coalesce(F.col("revenue"), zero_rev))
+    hours = F.col("talk") / F.lit(3600.0)
+    return g.crossJoin(total).select(
         "level",
         F.col("g").alias("group_id"),
-        rev.alias("revenue"),
-        ratio(rev, money("total")).alias("share"),
-        leads_n.cast("bigint").alias("leads"),
-        contacted_n.cast("bigint").alias("contacted"),
+        r.alias("revenue"),
+        ratio(r, money("total")).alias("share"),
+        F.col("leads").cast("bigint"),
+        F.col("contacted").cast("bigint"),
         hours.cast("double").alias("talk_hours"),
-        ratio_or_null(rev, leads_n).alias("revenue_per_lead"),
-        ratio_or_null(rev, contacted_n).alias("revenue_per_contacted"),
-        ratio_or_null(rev, hours).alias("revenue_per_talk_hour"),
+        ratio_or_null(r, F.col("leads")).alias("revenue_per_lead"),
+        ratio_or_null(r, F.col("contacted")).alias("revenue_per_contacted"),
+        ratio_or_null(r, hours).alias("revenue_per_talk_hour"),
     )
 
 
@@ -629,12 +626,12 @@ def threshold_alerts(t: Tables, cfg: Config, as_of: dt.date = DEFAULT_AS_OF) ->
     """Prioritised alerts where rep, source or company metrics cross fixed
     thresholds. ``value`` is the tested metric (shares as ratios)."""
     active = t.bds.filter(F.col("status") == "Active").select("bd_id")
-    score = rep_scorecard(t, as_of).select("bd_id", F.col("manipulation_score").cast("double").alias("v"))
+    act = rep_score_columns(rep_activity(t, as_of).filter(F.col("status") == "Active"))
+    score = act.select("bd_id", F.col("manip").cast("double").alias("v"))
     unc = _rep_uncontacted(t).join(active, "bd_id").select(
         "bd_id", ratio(F.col("uncontacted"), F.col("assigned")).alias("v")
     )
-    act = rep_activity(t, as_of).filter(F.col("status") == "Active")
-    chase = act.select("bd_id", ratio(F.col("fu_done"), F.col("fu_total")).alias("v"))
+    chase = act.select("bd_id", F.col("chase").alias("v"))
     gap = act.select("bd_id", F.col("fu_mean_gap").alias("v"))
     this_month = as_of.replace(day=1)
     last_month = (this_month - dt.timedelta(days=1)).replace(day=1)

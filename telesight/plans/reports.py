@@ -231,11 +231,13 @@ def scorecard_manipulation(a: DataFrame) -> F.Column:
 
 def rep_score_columns(a: DataFrame) -> DataFrame:
     """Adds penetration, chase, rolling CVR, manipulation, bd_score and status."""
-    a = (
-        a.withColumn("penetration", ratio(F.col("contacted"), F.col("assigned")))
-        .withColumn("chase", ratio(F.col("fu_done"), F.col("fu_total")))
-        .withColumn("rolling_cvr", ratio(F.col("sales"), F.col("assigned")))
-        .withColumn("manip", scorecard_manipulation(a))
+    a = a.withColumns(
+        {
+            "penetration": ratio(F.col("contacted"), F.col("assigned")),
+            "chase": ratio(F.col("fu_done"), F.col("fu_total")),
+            "rolling_cvr": ratio(F.col("sales"), F.col("assigned")),
+            "manip": scorecard_manipulation(a),
+        }
     )
     score = (
         F.col("rolling_cvr") * 0.4
