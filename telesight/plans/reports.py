@@ -775,7 +775,7 @@ def daily_call_series(
     rep = daily_call_report(t, as_of, days, bd_id)
     axis = rep.select("call_date").distinct()
     reps = rep.select("bd_id", "bd_name").distinct()
-    grid = reps.crossJoin(F.broadcast(axis))
+    grid = reps.crossJoin(axis)
     cols = ["total_calls", "connected_calls", "zero_sec_calls"]
     return grid.join(rep.select("bd_id", "call_date", *cols), ["bd_id", "call_date"], "left").select(
         "bd_id", "bd_name", "call_date", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols]
