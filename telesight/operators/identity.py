@@ -2,11 +2,8 @@
 
 Leads sharing a normalised phone or e-mail are the same person, and the
 relation is transitive. Clusters are the connected components of the graph
-leads <-> contact keys. They are found by min-label propagation: each key
-takes the smallest label among its leads, each lead the smallest label among
-its keys, until nothing changes. No lead pairs are ever formed, so a phone
-shared by a third of all leads costs one partial aggregate per task, and the
-number of rounds is bounded by the graph's diameter.
+leads <-> contact keys. No lead pairs are ever formed, so a phone shared by a
+third of all leads costs one link per lead.
 """
 
 from __future__ import annotations
@@ -15,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telesight.functions.exprs import strip
-from telesight.sources.store import materialize
+from telesight.operators.components import connected_components
 
 
 def normalize_contacts(leads: DataFrame) -> DataFrame:
@@ -39,36 +36,11 @@ def contact_edges(contacts: DataFrame) -> DataFrame:
     return contacts.select("lead_id", F.explode(F.filter(keys, lambda k: k.isNotNull())).alias("key"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label every node (column ``lead_id``) with the smallest node id in its
-    component, over a bipartite edge list (lead_id, key).
-
-    Labels are stored after every round, which cuts the lineage; the loop
-    stops when a round changes no label.
-    """
-    spark = nodes.sparkSession
-    labels = materialize(spark, nodes.select("lead_id", F.col("lead_id").alias("label")), "cc-labels")
-    edges = materialize(spark, edges, "cc-edges")
-    for _ in range(max_rounds):
-        key_label = edges.join(labels, "lead_id").groupBy("key").agg(F.min("label").alias("klabel"))
-        via_keys = edges.join(key_label, "key").groupBy("lead_id").agg(F.min("klabel").alias("nlabel"))
-        nxt = labels.join(via_keys, "lead_id", "left").select(
-            "lead_id", F.least("label", F.coalesce("nlabel", "label")).alias("label"), (F.col("nlabel") < F.col("label")).alias("_changed")
-        )
-        nxt = materialize(spark, nxt, "cc-labels")
-        changed = nxt.filter(F.col("_changed")).limit(1).count()
-        labels = nxt.select("lead_id", "label")
-        if changed == 0:
-            break
-    return labels
-
-
 def contact_identity_clusters(leads: DataFrame) -> DataFrame:
     """Per lead: the smallest lead_id of its identity cluster and the size
     of that cluster."""
-    contacts = normalize_contacts(leads)
-    labels = connected_components(leads.select("lead_id"), contact_edges(contacts))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        "lead_id", F.col("label").alias("cluster_id"), F.col("cluster_size").cast("bigint")
-    )
+    nodes = connected_components(contact_edges(normalize_contacts(leads)))
+    members = leads.select("lead_id").distinct().join(nodes.withColumnRenamed("node", "lead_id"), "lead_id", "left")
+    members = members.withColumn("root", F.coalesce("root", "lead_id"))
+    clusters = members.groupBy("root").agg(F.min("lead_id").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size"))
+    return members.join(clusters, "root").select("lead_id", "cluster_id", "cluster_size")
