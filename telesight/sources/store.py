@@ -49,15 +49,20 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return os.path.join(checkpoint_root(spark), "telesight", f"{purpose}-{stamp}-{uuid.uuid4().hex[:8]}")
 
 
-def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` once to a new folder under the checkpoint root and read it
-    back: later steps scan the stored columns instead of recomputing (and
-    re-parsing) them, and the lineage is cut. The folder goes when the session's
-    JVM ends."""
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """A new run folder that is removed when the session's JVM ends."""
     path = new_run_folder(spark, purpose)
-    df.write.parquet(path)
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return path
+
+
+def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a temporary folder and read it back: later steps
+    scan the stored columns instead of recomputing (and re-parsing) them, and
+    the lineage is cut."""
+    path = temporary_folder(spark, purpose)
+    df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
