@@ -18,13 +18,14 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from telesight.llm.text import SPACES, frequent, packed
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(T.BinaryType())
 def _bitmap(dropped: pd.Series, lines: pd.Series) -> pd.Series:
     def pack(positions, n):
         keep = np.ones(-(-n // 8) * 8, bool)
@@ -34,7 +35,7 @@ def _bitmap(dropped: pd.Series, lines: pd.Series) -> pd.Series:
     return pd.Series([pack(p, n) for p, n in zip(dropped, lines)], dtype=object)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def keep_lines(text: pd.Series, bitmap: pd.Series) -> pd.Series:
     """The lines of each text whose bit is set; a null bitmap keeps all."""
 

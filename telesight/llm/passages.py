@@ -14,11 +14,14 @@ extended to whole windows, whose hashes decide.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import compress
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from telesight.llm.text import Words, packed, pieces, span_hash, words
 
@@ -86,21 +89,18 @@ def _windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-@F.pandas_udf("struct<kept_text: string, n_words: long, n_removed: long>")
-def _without(text, ats):
-    import pandas as pd
-
+@F.pandas_udf(T.StructType().add("kept_text", T.StringType()).add("n_words", T.LongType()).add("n_removed", T.LongType()))
+def _without(text: pd.Series, ats: pd.Series) -> pd.DataFrame:
     out = []
     for t, a in zip(text, ats):
-        own = (t or "").encode()
-        own = own.split()
+        own = (t or "").encode().split()
         keep = np.ones(len(own), bool)
         if a is not None:
             change = np.zeros(len(own) + WINDOW + 1, np.int64)
             np.add.at(change, a, 1)
             np.add.at(change, np.asarray(a) + WINDOW, -1)
             keep = np.cumsum(change)[: len(own)] == 0
-        kept = b" ".join(w for w, k in zip(own, keep) if k) if a is not None else b" ".join(own)
+        kept = b" ".join(compress(own, keep))
         out.append((kept.decode(), len(own), int(len(own) - keep.sum())))
     return pd.DataFrame(out, columns=["kept_text", "n_words", "n_removed"])
 
