@@ -55,7 +55,7 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without passages of earlier ones."""
     kept = passages.drop_repeated_passages(_table(spark, root, "documents"))
-    return kept.select("row.doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:

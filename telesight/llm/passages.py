@@ -17,13 +17,11 @@ from collections.abc import Iterable, Iterator
 from itertools import compress
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from telesight.llm.text import Words, packed, pieces, span_hash, words
+from telesight.llm.text import Words, pieces, span_hash, words
 
 WINDOW = 13
 PERIOD = 7
@@ -34,93 +32,90 @@ ANCHOR = WINDOW - PERIOD + 1
 _BASES = (0xD6E8FEB86659FD93, 0xA0761D6478BD642F)
 
 
-def _runs(found: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, position in the row and number of every word at which a run of
-    ``length`` words starts."""
+def _runs(found: Words, length: int, base: int = _BASES[0]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, first word and hash of every run of ``length`` words."""
     counts = np.diff(found.bounds)
     row = np.repeat(np.arange(len(counts)), np.maximum(counts - length + 1, 0))
     skipped = np.minimum(counts, length - 1)
-    number = np.arange(len(row)) + (np.cumsum(skipped) - skipped)[row]
-    return row, number - found.bounds[row], number
+    first = np.arange(len(row)) + (np.cumsum(skipped) - skipped)[row]
+    return row, first, span_hash(found.hashes(), first, first + length, base).view(np.int64)
 
 
-def _anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in pieces(batches):
-        found = words(part.column("text"))
-        row, at, number = _runs(found, ANCHOR)
-        long = np.diff(found.bounds)[row] >= WINDOW
-        here = COVER[at % PERIOD] & long
-        row, at, number = row[here], at[here], number[here]
-        hashes = span_hash(found.hashes(), number, number + ANCHOR, _BASES[0])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(hashes.view(np.int64)), part.column("id").take(pa.array(row)), pa.array(at.astype(np.int32))],
-            ["anchor", "id", "at"],
-        )
+def _anchors_of(found: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The runs at cover positions of rows that have a window."""
+    row, first, hashes = _runs(found, ANCHOR)
+    here = COVER[(first - found.bounds[row]) % PERIOD] & (np.diff(found.bounds)[row] >= WINDOW)
+    return row[here], first[here], hashes[here]
+
 
+def _listed(lists: pa.Array, row: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each hash is in the list of its row."""
+    of = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
+    step = np.int64(0x2545F4914F6CDD1D)  # tells equal hashes of different rows apart
+    return np.isin(hashes + row * step, lists.flatten().to_numpy(zero_copy_only=False) + of * step)
 
-def _marked(ats: pa.Array, found: Words, before: int, length: int) -> np.ndarray:
-    """For every word, whether it is among the ``length`` words from ``before``
-    words before one of its row's positions ``ats`` on."""
-    ats = ats.cast(pa.list_(pa.int32()))
-    counts = np.diff(ats.offsets.to_numpy())
-    row = np.repeat(np.arange(len(ats)), counts)
-    at = ats.flatten().to_numpy(zero_copy_only=False)
-    low, high = found.bounds[row], found.bounds[row + 1]
-    start = np.clip(low + at - before, low, high)
-    stop = np.clip(low + at - before + length, low, high)
-    change = np.zeros(len(found.start) + 1, np.int64)
-    np.add.at(change, start, 1)
-    np.add.at(change, stop, -1)
-    return np.cumsum(change)[:-1] > 0
+
+def _covered(starts: np.ndarray, length: int, words_in_all: int) -> np.ndarray:
+    """For every word, whether one of the runs of ``length`` from ``starts`` on holds it."""
+    size = words_in_all + 1
+    change = np.bincount(starts, minlength=size) - np.bincount(starts + length, minlength=size)
+    return np.cumsum(change)[:words_in_all] > 0
+
+
+def _anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in pieces(batches):
+        row, _, hashes = _anchors_of(words(part.column("text")))
+        yield pa.RecordBatch.from_arrays([pa.array(hashes), part.column("id").take(pa.array(row))], ["anchor", "id"])
 
 
 def _windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in pieces(batches):
         found = words(part.column("text"))
-        near = _marked(part.column("ats"), found, PERIOD - 1, PERIOD)
-        row, at, number = _runs(found, WINDOW)
-        here = near[number]
-        row, at, number = row[here], at[here], number[here]
-        hashes = found.hashes()
-        a, b = (span_hash(hashes, number, number + WINDOW, base).view(np.int64) for base in _BASES)
+        row, first, hashes = _anchors_of(found)
+        shared = first[_listed(part.column("anchors"), row, hashes)]
+        row, first, hashes = _runs(found, WINDOW)
+        # A window holds an anchor that starts at one of its first PERIOD words.
+        before = np.concatenate([[0], np.cumsum(np.bincount(shared, minlength=len(found.start)))])
+        here = before[first + PERIOD] > before[first]
+        more = _runs(found, WINDOW, _BASES[1])[2][here].astype(np.int32)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(a), pa.array(b), part.column("id").take(pa.array(row)), pa.array(at.astype(np.int32))],
-            ["h1", "h2", "id", "at"],
+            [pa.array(hashes[here]), pa.array(more), part.column("id").take(pa.array(row[here]))], ["window", "more", "id"]
         )
 
 
-@F.pandas_udf(T.StructType().add("kept_text", T.StringType()).add("n_words", T.LongType()).add("n_removed", T.LongType()))
-def _without(text: pd.Series, ats: pd.Series) -> pd.DataFrame:
-    out = []
-    for t, a in zip(text, ats):
-        own = (t or "").encode().split()
-        keep = np.ones(len(own), bool)
-        if a is not None:
-            change = np.zeros(len(own) + WINDOW + 1, np.int64)
-            np.add.at(change, a, 1)
-            np.add.at(change, np.asarray(a) + WINDOW, -1)
-            keep = np.cumsum(change)[: len(own)] == 0
-        kept = b" ".join(compress(own, keep))
-        out.append((kept.decode(), len(own), int(len(own) - keep.sum())))
-    return pd.DataFrame(out, columns=["kept_text", "n_words", "n_removed"])
+def _without(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in pieces(batches):
+        found = words(part.column("text"))
+        row, first, hashes = _runs(found, WINDOW)
+        gone = _covered(first[_listed(part.column("windows"), row, hashes)], WINDOW, len(found.start))
+        texts, removed = [], []
+        for text, a, b in zip(part.column("text").to_pylist(), found.bounds, found.bounds[1:]):
+            texts.append(b" ".join(compress(text.encode().split(), ~gone[a:b])).decode())
+            removed.append(int(gone[a:b].sum()))
+        yield pa.RecordBatch.from_arrays(
+            [part.column("id"), pa.array(texts, pa.string()), pa.array(np.diff(found.bounds)), pa.array(removed, pa.int64())],
+            ["id", "kept_text", "n_words", "n_removed"],
+        )
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
-    """Every row as a struct ``row``, with the words it keeps, joined by single
-    spaces, as ``kept_text`` and the counts ``n_words`` and ``n_removed``.
+    """Rows (doc_id, kept_text, n_words, n_removed), one per row of ``docs``;
+    the words that stay are joined by single spaces.
 
     A word goes if it lies in a window of 13 words that also occurs in a
     document with a smaller id. Windows are judged on the texts as given. Null
-    text has no words. A null id is below all others, and rows that repeat both
-    id and text are one document.
+    text has no words. A null id is below all others, and rows that repeat an id
+    belong to one document.
     """
-    key = F.coalesce("doc_id", F.lit(-(2**63)))
-    texts = docs.select(key.alias("id"), F.xxhash64("text").alias("hash"), F.coalesce("text", F.lit("")).alias("text"))
-    anchors = texts.select("id", "text").mapInArrow(_anchors, "anchor long, id long, at int")
+    lowest = F.lit(-(2**63))
+    texts = docs.select(F.coalesce("doc_id", lowest).alias("id"), F.coalesce("text", F.lit("")).alias("text"))
+    # Dealt out by hash once, for the counts as well as for the join that follows.
+    anchors = texts.mapInArrow(_anchors, "anchor long, id long").repartition("anchor")
     shared = anchors.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    hits = anchors.join(shared.select("anchor"), "anchor", "left_semi").groupBy("id").agg(F.collect_list("at").alias("ats"))
-    windows = texts.select("id", "text").join(hits, "id").mapInArrow(_windows, "h1 long, h2 long, id long, at int")
-    first = windows.groupBy("h1", "h2").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    gone = windows.join(first, ["h1", "h2"]).where("id > low").groupBy("id").agg(F.collect_list("at").alias("ats"))
-    rows = packed(docs).withColumn("id", F.coalesce("row.doc_id", F.lit(-(2**63))))
-    return rows.join(gone, "id", "left").select("row", _without(F.col("row.text"), F.col("ats")).alias("out")).select("row", "out.*")
+    hits = anchors.join(shared.select("anchor"), "anchor").groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
+    windows = texts.join(hits, "id").mapInArrow(_windows, "window long, more int, id long").repartition("window", "more")
+    first = windows.groupBy("window", "more").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    gone = windows.join(first, ["window", "more"]).where("id > low").groupBy("id").agg(F.collect_list("window").alias("windows"))
+    marked = texts.join(gone, "id", "left").withColumn("windows", F.coalesce("windows", F.array().cast("array<long>")))
+    kept = marked.mapInArrow(_without, "id long, kept_text string, n_words long, n_removed long")
+    return kept.select(F.nullif("id", lowest).alias("doc_id"), "kept_text", "n_words", "n_removed")

@@ -55,6 +55,8 @@ def fingerprint(text, shingle: int = 3):
 def near_links(prints: DataFrame) -> DataFrame:
     """Links (a, b) between distinct fingerprints, column ``print``, that differ
     in one or two bits: enough of them to connect all that are near."""
+    # Each row becomes 65, so small tables are spread over all tasks first.
+    prints = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     flips = F.explode(F.sequence(F.lit(-1), F.lit(BITS - 1)))
     sent = prints.select("print", flips.alias("bit"))
     mask = F.when(F.col("bit") < 0, F.lit(0)).otherwise(F.expr("shiftleft(1L, bit)")).cast("long")
