@@ -109,11 +109,12 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     lowest = F.lit(-(2**63))
     texts = docs.select(F.coalesce("doc_id", lowest).alias("id"), F.coalesce("text", F.lit("")).alias("text"))
-    # Dealt out by hash once, for the counts as well as for the join that follows.
-    anchors = texts.mapInArrow(_anchors, "anchor long, id long").repartition("anchor")
+    # Dealt out by hash once, for the counts as well as for the join that follows. As no column is null,
+    # both see the very same rows, and Spark reuses them.
+    anchors = texts.mapInArrow(_anchors, "anchor long not null, id long not null").repartition("anchor")
     shared = anchors.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     hits = anchors.join(shared.select("anchor"), "anchor").groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
-    windows = texts.join(hits, "id").mapInArrow(_windows, "window long, more int, id long").repartition("window", "more")
+    windows = texts.join(hits, "id").mapInArrow(_windows, "window long not null, more int not null, id long not null").repartition("window", "more")
     first = windows.groupBy("window", "more").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     gone = windows.join(first, ["window", "more"]).where("id > low").groupBy("id").agg(F.collect_list("window").alias("windows"))
     marked = texts.join(gone, "id", "left").withColumn("windows", F.coalesce("windows", F.array().cast("array<long>")))
