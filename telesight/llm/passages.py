@@ -42,8 +42,10 @@ def _runs(found: Words, length: int, base: int = _BASES[0]) -> tuple[np.ndarray,
 
 
 def _anchors_of(found: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The runs at cover positions of rows that have a window."""
+    """The runs at cover positions of rows that have a window. 48 bits of their
+    hashes do, since windows decide, and take less room in a shuffle."""
     row, first, hashes = _runs(found, ANCHOR)
+    hashes = hashes & np.int64(2**48 - 1)
     here = COVER[(first - found.bounds[row]) % PERIOD] & (np.diff(found.bounds)[row] >= WINDOW)
     return row[here], first[here], hashes[here]
 
