@@ -79,7 +79,7 @@ def _windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A window holds an anchor that starts at one of its first PERIOD words.
         before = np.concatenate([[0], np.cumsum(np.bincount(shared, minlength=len(found.start)))])
         here = before[first + PERIOD] > before[first]
-        more = _runs(found, WINDOW, _BASES[1])[2][here].astype(np.int32)
+        more = _runs(found, WINDOW, _BASES[1])[2][here].astype(np.int16)
         yield pa.RecordBatch.from_arrays(
             [pa.array(hashes[here]), pa.array(more), part.column("id").take(pa.array(row[here]))], ["window", "more", "id"]
         )
@@ -116,7 +116,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     anchors = texts.mapInArrow(_anchors, "anchor long not null, id long not null").repartition("anchor")
     shared = anchors.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     hits = anchors.join(shared.select("anchor"), "anchor").groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
-    windows = texts.join(hits, "id").mapInArrow(_windows, "window long not null, more int not null, id long not null").repartition("window", "more")
+    windows = texts.join(hits, "id").mapInArrow(_windows, "window long not null, more short not null, id long not null").repartition("window", "more")
     first = windows.groupBy("window", "more").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     gone = windows.join(first, ["window", "more"]).where("id > low").groupBy("id").agg(F.collect_list("window").alias("windows"))
     marked = texts.join(gone, "id", "left").withColumn("windows", F.coalesce("windows", F.array().cast("array<long>")))

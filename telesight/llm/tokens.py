@@ -13,6 +13,7 @@ numbers are little-endian and unsigned, of 32 bits.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -27,16 +28,16 @@ from telesight.llm.text import pieces
 
 END_ID = 2
 BREAK = np.uint32(2**32 - 1)  # stands for the id at a document's end while its block is compressed
-ROUNDS = 5
+ROUNDS = 4
 MIN_COUNT = 16  # a pair is replaced if it occurs so often in its block
 BLOCK_BYTES = 4 << 20  # of text
-KNOWN_PARTS = 1_000_000  # parts of texts of which a process remembers the ids
+KNOWN_PARTS = 1_500_000  # parts of texts of which a process remembers the ids
 
 BLOCK_SCHEMA = (
-    "part int, block int, doc_ids array<long>, ends array<int>, n_tokens long,"
+    "part int, offset long, doc_ids array<long>, ends array<int>, n_tokens long,"
     " first_symbol int, rules binary, lengths binary, symbols binary"
 )
-# part, block: order of the file and of the block in it
+# part: order of the file; offset: ids in the file before this block
 # doc_ids, ends: documents in order, and where each ends in symbols
 # first_symbol: the smallest new symbol; the k-th next has the k-th pair of rules and the k-th of lengths
 
@@ -154,28 +155,35 @@ class WordEncoder:
         return ids, np.diff(total[lists.offsets.to_numpy() - lists.offsets[0].as_py()])
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str) -> WordEncoder:
+    """One encoder for all tasks of a process."""
+    return WordEncoder(tokenizer)
+
+
 def write_tokens(docs: DataFrame, tokenizer_file: str, path: str) -> None:
     """Write the ids of all texts, each followed by END_ID, in ascending
     order of doc_id, null first. Null text is empty."""
     tokenizer = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part = WordEncoder(tokenizer), TaskContext.get().partitionId()
-        for number, batch in enumerate(pieces(batches, most=BLOCK_BYTES)):
+        encode, part, offset = _encoder(tokenizer), TaskContext.get().partitionId(), 0
+        for batch in pieces(batches, most=BLOCK_BYTES):
             ids, counts = encode(batch.column("text"))
             ids = np.insert(ids, np.cumsum(counts), BREAK)
             first, rules, symbols = compress(ids)
             ends = np.flatnonzero(symbols == BREAK) + 1
             symbols[ends - 1] = END_ID
             row = {
-                "part": part, "block": number, "doc_ids": batch.column("doc_id").to_pylist(),
+                "part": part, "offset": offset, "doc_ids": batch.column("doc_id").to_pylist(),
                 "ends": ends, "n_tokens": len(ids), "first_symbol": first,
                 "rules": rules.tobytes(), "lengths": expanded_lengths(first, rules).tobytes(), "symbols": symbols.tobytes(),
             }
+            offset += len(ids)
             yield pa.RecordBatch.from_pylist([row], schema=arrow)
 
     arrow = pa.schema([
-        ("part", pa.int32()), ("block", pa.int32()), ("doc_ids", pa.list_(pa.int64())), ("ends", pa.list_(pa.int32())),
+        ("part", pa.int32()), ("offset", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("ends", pa.list_(pa.int32())),
         ("n_tokens", pa.int64()), ("first_symbol", pa.int32()), ("rules", pa.binary()), ("lengths", pa.binary()), ("symbols", pa.binary()),
     ])
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
@@ -187,12 +195,9 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     ``write_tokens`` wrote; start counts the ids of all documents before, and
     ids holds the document's own as little-endian unsigned 32-bit numbers."""
     blocks = spark.read.schema(BLOCK_SCHEMA).parquet(path)
-    sizes = blocks.select("part", "block", "n_tokens")
-    parts = sizes.groupBy("part").agg(F.sum("n_tokens").alias("n"))  # a row for each file
+    parts = blocks.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     before = F.sum("n").over(Window.orderBy("part")) - F.col("n")
-    inside = F.sum("n_tokens").over(Window.partitionBy("part").orderBy("block")) - F.col("n_tokens")
-    starts = sizes.withColumn("inside", inside).join(parts.select("part", before.alias("before")), "part")
-    starts = starts.select("part", "block", (F.col("inside") + F.col("before")).alias("block_start"))
+    parts = F.broadcast(parts.select("part", before.alias("before")))  # a row for each file
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -206,13 +211,13 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(row["doc_ids"], pa.int64()), pa.array([row["part"]] * len(stops), pa.int32()),
-                        pa.array([row["block"]] * len(stops), pa.int32()), pa.array(begins, pa.int64()),
+                        pa.array([row["offset"] + a for a in begins], pa.int64()),
                         pa.array([data[4 * a : 4 * b] for a, b in zip(begins, stops.tolist())], pa.binary()),
                     ],
-                    ["doc_id", "part", "block", "offset", "ids"],
+                    ["doc_id", "part", "offset", "ids"],
                 )
 
-    decoded = blocks.mapInArrow(decode, "doc_id long, part int, block int, offset long, ids binary")
-    return decoded.join(starts, ["part", "block"]).select(
-        "doc_id", (F.col("block_start") + F.col("offset")).alias("start"), F.expr("octet_length(ids) div 4").alias("n_tokens"), "ids"
+    decoded = blocks.mapInArrow(decode, "doc_id long, part int, offset long, ids binary").join(parts, "part")
+    return decoded.select(
+        "doc_id", (F.col("before") + F.col("offset")).alias("start"), F.expr("octet_length(ids) div 4").alias("n_tokens"), "ids"
     )
