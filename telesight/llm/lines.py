@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from telesight.llm.text import SPACES, frequent, packed
+from telesight.sources.store import materialize
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -63,6 +64,7 @@ def repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> D
     key = F.translate(F.btrim("line", F.lit(SPACES)), UPPER, LOWER)
     lines = lines.select("doc_id", "text_hash", "pos", key.alias("key")).where(F.length("key") >= min_chars)
     lines = lines.select("doc_id", "text_hash", "pos", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"))
+    lines = materialize(docs.sparkSession, lines, "lines")  # read several times, while texts are split once
     hot = F.broadcast(frequent(lines.select("h1"), "h1"))
     part = F.when(F.col("parts").isNull(), 0).otherwise(1 + F.pmod(F.xxhash64("doc_id"), "parts"))
     dealt = lines.join(hot, "h1", "left").withColumn("part", part).drop("parts").repartitionByRange("h1", "part")
