@@ -97,7 +97,10 @@ def round_ratio(num: Column, den: Column, places: int, factor: int = 1) -> Colum
     """num x factor / den, rounded half away from zero in exact decimal
     arithmetic, as double; 0 for a zero or null denominator."""
     n, d = num.cast(EXACT), den.cast(EXACT)
-    return F.when(d.isNull() | (d == 0), F.lit(0.0)).otherwise(F.round(n * F.lit(factor) / d, places).cast("double"))
+    # Whole division, as a decimal quotient would be rounded before it is rounded to places.
+    n, d = n * F.lit(factor * 10**places) * F.signum(d).cast("int"), F.abs(d)
+    units = F.call_function("div", F.abs(n) * F.lit(2) + d, d * F.lit(2)) * F.signum(n).cast("int")
+    return F.when(d.isNull() | (d == 0), F.lit(0.0)).otherwise(units / F.lit(float(10**places)))
 
 
 def pct(num: Column, den: Column, places: int = 1) -> Column:

@@ -243,7 +243,9 @@ def daily_manipulation(t: Tables, min_burst_calls: int = 5) -> DataFrame:
         "ghost_followup": F.when(F.col("missed") > 3, 15),
         "after_hours": F.when(F.col("late") > 2, 10),
         "short_calls": F.when((conn > 0) & (talk < conn * 30), 10),
-        "inflated_cvr": F.when((F.col("sales") * 10 > F.col("assigned")) & (conn > 0) & (talk < conn * 120), 10),
+        "inflated_cvr": F.when(
+            (F.col("assigned") > 0) & (F.col("sales") * 10 > F.col("assigned")) & (conn > 0) & (talk < conn * 120), 10
+        ),
     }
     cols = {k: v.otherwise(0).cast("int") for k, v in signals.items()}
     total = reduce(lambda x, y: x + y, cols.values())

@@ -223,7 +223,7 @@ def scorecard_manipulation(a: DataFrame) -> F.Column:
         + F.when((total > 0) & (talk < F.greatest(F.lit(1), conn) * 30), 10).otherwise(0)
         + F.when(F.col("late_calls") > 2, 10).otherwise(0)
         + F.when(F.col("fu_total") - F.col("fu_done") > 3, 15).otherwise(0)
-        + F.when((F.col("sales") * 10 > F.col("assigned")) & (conn > 0) & (talk < conn * 120), 10).otherwise(0)
+        + F.when((F.col("assigned") > 0) & (F.col("sales") * 10 > F.col("assigned")) & (conn > 0) & (talk < conn * 120), 10).otherwise(0)
         + F.when(zero * 10 > total * 6, 23).otherwise(0)
     )
     return F.least(F.lit(100), score).cast("int")

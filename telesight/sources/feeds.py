@@ -78,7 +78,7 @@ def read_feed(feed: DataFrame, fields: tuple[str, ...], raw_fields: tuple[str, .
     """
     feed = spread_for_parsing(feed)
     v = F.try_parse_json("payload")
-    is_object = v.isNotNull() & F.ltrim(F.col("payload")).startswith("{")
+    is_object = v.isNotNull() & F.col("payload").rlike(r"^[ \t\n\r]*\{")
     keys = ["file_name", "pos", "landed_at"]
     parsed = feed.select(*keys, "payload", v.alias("_v")).withColumn("_ok", is_object)
     quarantine = parsed.filter(~F.col("_ok")).select(
