@@ -31,18 +31,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     When it is unset (a local session, as in tests) a fresh local folder is
     made and registered; on a cluster the setting is required.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     root = tempfile.mkdtemp(prefix="telesight-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on whatever file system it names."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
+
+
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one run's outputs."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
@@ -78,7 +83,7 @@ class SnapshotStore:
 
     def _catalog(self) -> DataFrame:
         path = self._catalog_path()
-        if "://" not in path and not os.path.exists(path):
+        if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], _CATALOG_SCHEMA)
         return self.spark.read.schema(_CATALOG_SCHEMA).parquet(path)
 
@@ -141,10 +146,10 @@ class SnapshotStore:
 
     def append_log(self, name: str, rows: DataFrame) -> None:
         """Append rows to a log table kept across runs (for example the run log)."""
-        rows.coalesce(1).write.mode("append").parquet(os.path.join(self.root, "_logs", name))
+        rows.write.mode("append").parquet(os.path.join(self.root, "_logs", name))
 
     def read_log(self, name: str, schema: str) -> DataFrame:
         path = os.path.join(self.root, "_logs", name)
-        if "://" not in path and not os.path.exists(path):
+        if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path)

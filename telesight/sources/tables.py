@@ -80,16 +80,9 @@ CORE_TABLES = (
 )
 
 
-def empty(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], SCHEMAS[name])
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one stored table with its declared schema; an absent table is empty."""
-    path = os.path.join(root, f"{name}.parquet")
-    if not os.path.exists(path) and "://" not in root:
-        return empty(spark, name)
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    """Read one stored table with its declared schema; an absent table is an error."""
+    return spark.read.schema(SCHEMAS[name]).parquet(os.path.join(root, f"{name}.parquet"))
 
 
 @dataclass(frozen=True)
