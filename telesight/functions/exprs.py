@@ -52,10 +52,10 @@ def cut(c: str | Column, n: int) -> Column:
     return F.substring(col(c), 1, n)
 
 
-def num_prefix(c: str | Column) -> Column:
+def num_prefix(c: str | Column, kind: str = "double") -> Column:
     """Leading decimal number of the trimmed text ('0.5h' -> 0.5), else null."""
     s = F.regexp_extract(strip(c), _NUM_PREFIX, 0)
-    return F.when(s != "", s.try_cast("double"))
+    return F.when(s != "", s.try_cast(kind))
 
 
 def int_prefix(c: str | Column) -> Column:

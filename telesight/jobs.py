@@ -25,6 +25,7 @@ from telesight.plans import insights as X
 from telesight.plans import propensity as P
 from telesight.plans import loads as L
 from telesight.plans import reports as R
+from telesight.plans import reviews as V
 from telesight.session import prepare
 from telesight.sources import feeds
 from telesight.sources import settings as S
@@ -522,3 +523,16 @@ def feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("feed", "file_name", "reason")
         .agg(F.count(F.lit(1)).alias("rows"), F.min("pos").alias("first_pos"))
     )
+
+
+def collection_roll_rates(spark: SparkSession, root: str) -> DataFrame:
+    prepare(spark)
+    return V.collection_roll_rates(read_table(spark, root, "collection_snapshots"))
+
+
+def source_cohort_roi(spark: SparkSession, root: str) -> DataFrame:
+    return V.source_cohort_roi(_tables(spark, root))
+
+
+def reconcile_crm_sales(spark: SparkSession, root: str) -> DataFrame:
+    return V.reconcile_crm_sales(_crm_rows(spark, root), read_table(spark, root, "sale_orders"))

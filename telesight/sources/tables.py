@@ -59,6 +59,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("call_id", S), ("opening", D), ("discovery", D), ("pitch", D), ("objections", D),
         ("closing", D), ("crm_accuracy", D), ("scored_at", TS),
     ),
+    "collection_snapshots": _schema(
+        ("snapshot_date", DT), ("collection_id", S), ("amount_due", MONEY), ("amount_collected", MONEY), ("due_date", DT), ("status", S),
+    ),
     "crm_feed": _schema(("file_name", S), ("pos", I), ("landed_at", TS), ("payload", S)),
     "txn_feed": _schema(("file_name", S), ("pos", I), ("landed_at", TS), ("payload", S)),
     # Derived tables.
@@ -109,7 +112,9 @@ class Tables:
     def unique_calls(self) -> DataFrame:
         if self.calls_are_unique:
             return self.calls
-        return self.calls.dropDuplicates(["call_id"])
+        # Repeated calls are exact copies. Unlike a choice of one row per id, distinct lets
+        # Spark push later filters down to the scan, and it hashes rather than sorts.
+        return self.calls.distinct()
 
     def with_tables(self, **changes) -> "Tables":
         return replace(self, **changes)

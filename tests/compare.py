@@ -13,7 +13,7 @@ import pandas as pd
 
 TABLES = (
     "team_leaders", "bds", "campaigns", "settings_sheet", "leads", "calls", "sale_orders", "collections",
-    "followups", "call_scores", "crm_feed", "txn_feed",
+    "followups", "call_scores", "crm_feed", "txn_feed", "collection_snapshots",
 )
 
 
