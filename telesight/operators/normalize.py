@@ -218,7 +218,8 @@ def crm_leads(rows: DataFrame, ingest_ts: dt.datetime = DEFAULT_INGEST_TS) -> Da
 
 def crm_calls(rows: DataFrame, ingest_ts: dt.datetime = DEFAULT_INGEST_TS) -> DataFrame:
     """One synthetic call per called CRM record, holding the lead's total
-    talk time (the feed gives hours)."""
+    talk time (the feed gives hours). A record whose call time does not parse
+    gives none."""
 
     def nz(c: str) -> F.Column:
         v = num_prefix(c)
@@ -237,7 +238,7 @@ def crm_calls(rows: DataFrame, ingest_ts: dt.datetime = DEFAULT_INGEST_TS) -> Da
         F.lit(None).cast("string").alias("recording_url"),
         F.lit(1).cast("int").alias("crm_logged"),
         ts_chain("assignOn", default=ingest_ts).alias("crm_log_time"),
-    )
+    ).filter(F.col("call_timestamp").isNotNull())
 
 
 def crm_followups(rows: DataFrame, ingest_ts: dt.datetime = DEFAULT_INGEST_TS) -> DataFrame:
