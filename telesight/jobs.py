@@ -187,14 +187,14 @@ def refresh_derived_tables(spark: SparkSession, root: str) -> DataFrame:
 def _crm_rows(spark: SparkSession, root: str) -> DataFrame:
     """Parsed CRM rows, stored once so later steps scan typed columns."""
     prepare(spark)
-    rows = feeds.read_crm_feed(read_table(spark, root, "crm_feed")).rows
-    return materialize(spark, N.with_parsed_dates(rows, N.CRM_DATE_FIELDS), "crm-rows")
+    parsed = N.with_parsed_dates(feeds.parse_crm_feed(read_table(spark, root, "crm_feed")), N.CRM_DATE_FIELDS)
+    return materialize(spark, feeds.read_feed(materialize(spark, parsed, "crm-parsed")).rows, "crm-rows")
 
 
 def _txn_rows(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
-    rows = feeds.read_txn_feed(read_table(spark, root, "txn_feed")).rows
-    return materialize(spark, N.with_parsed_dates(rows, N.TXN_DATE_FIELDS), "txn-rows")
+    parsed = N.with_parsed_dates(feeds.parse_txn_feed(read_table(spark, root, "txn_feed")), N.TXN_DATE_FIELDS)
+    return materialize(spark, feeds.read_feed(materialize(spark, parsed, "txn-parsed")).rows, "txn-rows")
 
 
 def _feed_columns(df: DataFrame) -> DataFrame:

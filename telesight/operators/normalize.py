@@ -91,7 +91,7 @@ def crm_dates_ok() -> F.Column:
     return (
         used_date_ok("Assign_Date", "assignOn")
         & used_date_ok("assignOn")
-        & used_date_ok("assign_expOn", "assignOn", "Assign_Date")
+        & (used_date_ok("assign_expOn", "assignOn", "Assign_Date") | F.coalesce("Emp_id", "assign_BD").isNull())
     )
 
 
@@ -283,6 +283,13 @@ def txn_amount_ok() -> F.Column:
     return F.col("netAmount").isNull() | num_prefix("netAmount").isNotNull()
 
 
+def txn_amounts_fit() -> F.Column:
+    """No amount has more digits than the stored tables hold."""
+    a = _txn_amounts()
+    fits = [F.coalesce(x, F.lit(0.0)).try_cast(MONEY).isNotNull() for x in (*a.values(), a["gross"] - a["net"])]
+    return fits[0] & fits[1] & fits[2] & fits[3]
+
+
 def txn_dates_ok() -> F.Column:
     return used_date_ok("TxnOn", "date")
 
@@ -366,8 +373,9 @@ def txn_order_status() -> F.Column:
 
 
 def txn_valid(rows: DataFrame) -> DataFrame:
-    """Transaction rows with an order id, a numeric netAmount and dates that parse."""
-    return txn_keyed(rows).filter(F.col("order_id").isNotNull() & txn_amount_ok() & txn_dates_ok())
+    """Transaction rows with an order id, a numeric netAmount, amounts that fit
+    the stored tables and dates that parse."""
+    return txn_keyed(rows).filter(F.col("order_id").isNotNull() & txn_amount_ok() & txn_amounts_fit() & txn_dates_ok())
 
 
 def _txn_sales(rows: DataFrame, payment_type: F.Column, ingest_ts: dt.datetime) -> DataFrame:
@@ -378,9 +386,9 @@ def _txn_sales(rows: DataFrame, payment_type: F.Column, ingest_ts: dt.datetime)
         "lead_id",
         "bd_id",
         F.coalesce(F.col("goalId"), F.col("product")).alias("course_id"),
-        a["gross"].cast(MONEY).alias("gross_amount"),
-        F.greatest(F.lit(0.0), a["gross"] - a["net"]).cast(MONEY).alias("waiver_amount"),
-        a["net"].cast(MONEY).alias("net_amount"),
+        a["gross"].try_cast(MONEY).alias("gross_amount"),
+        F.greatest(F.lit(0.0), a["gross"] - a["net"]).try_cast(MONEY).alias("waiver_amount"),
+        a["net"].try_cast(MONEY).alias("net_amount"),
         ts_chain("TxnOn", "date", default=ingest_ts).alias("sale_date"),
         payment_type.alias("payment_type"),
         txn_order_status().alias("status"),
@@ -411,7 +419,7 @@ def txn_collections(rows: DataFrame, ingest_ts: dt.datetime = DEFAULT_INGEST_TS)
     a = _txn_amounts()
     due_text = F.coalesce(F.col("TxnOn"), F.col("date"))
     due = F.coalesce(F.substring(due_text, 1, 10).try_cast("date"), F.lit(ingest_ts.date()))
-    net, paid = a["net"].cast(MONEY), a["paid"].cast(MONEY)
+    net, paid = a["net"].try_cast(MONEY), a["paid"].try_cast(MONEY)
     status = F.when(paid >= net, "Paid").when(paid > 0, "Partial").otherwise("Overdue")
     return txn_valid(rows).select(
         "seq",

@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telesight.functions.constants import DEFAULT_AS_OF, DEFAULT_INGEST_TS
-from telesight.functions.exprs import count_if, lit_ts
+from telesight.functions.exprs import lit_ts
 from telesight.operators import merge as M
 from telesight.operators import normalize as N
 from telesight.operators.derived import lead_aging, rep_daily_calls
-from telesight.sources.feeds import QUARANTINE_SCHEMA, read_crm_feed, read_txn_feed
+from telesight.sources.feeds import parse_crm_feed, parse_txn_feed, set_aside
 from telesight.sources.store import SnapshotStore
 from telesight.sources.tables import Tables
 
@@ -74,6 +74,12 @@ def publish_tables(store: SnapshotStore, tables: dict[str, DataFrame]) -> None:
 # CRM feed
 
 
+def _in_arrival_order(rows: DataFrame) -> DataFrame:
+    """The rows without a reason to set them aside. Merges need only their
+    order, so ``seq`` is what orders them and no row is counted."""
+    return rows.where("reason is null").withColumn("seq", F.struct("landed_at", "file_name", "pos"))
+
+
 @dataclass(frozen=True)
 class CrmBatch:
     """A parsed CRM feed: valid rows, rows set aside, and its normalised tables."""
@@ -94,19 +100,18 @@ def crm_batch(
 ) -> CrmBatch:
     """Parse, check and normalise a CRM feed.
 
-    With ``stage``, the parsed rows are stored once and every table below
-    is derived from that stored copy; without it everything stays lazy.
+    With ``stage``, all rows are parsed and stored once, with the reason of
+    those set aside, and every table below is derived from that stored copy;
+    without it everything stays lazy.
     """
-    read = read_crm_feed(feed)
-    rows = N.with_parsed_dates(read.rows, N.CRM_DATE_FIELDS)
+    rows = N.with_parsed_dates(parse_crm_feed(feed), N.CRM_DATE_FIELDS)
+    rows = rows.withColumn("reason", F.coalesce("reason", F.when(~N.crm_dates_ok(), "unparseable_date")))
     if stage is not None:
         rows = stage("crm_rows", rows)
-    ok = N.crm_dates_ok()
-    valid = rows.filter(ok)
-    bad_dates = rows.filter(~ok).select("file_name", "pos", "landed_at", F.lit("unparseable_date").alias("reason"))
+    valid = _in_arrival_order(rows)
     return CrmBatch(
         rows=valid,
-        quarantine=read.quarantine.unionByName(bad_dates),
+        quarantine=set_aside(rows),
         leaders=N.crm_team_leaders(valid),
         reps=N.crm_reps(valid, ingest_ts),
         leads=N.crm_leads(valid, ingest_ts),
@@ -164,21 +169,20 @@ def txn_batch(
     stage: Callable[[str, DataFrame], DataFrame] | None = None,
 ) -> TxnBatch:
     """Parse, check and normalise a payment feed (stored once with ``stage``)."""
-    read = read_txn_feed(feed)
-    rows = N.with_parsed_dates(read.rows, N.TXN_DATE_FIELDS)
+    rows = N.with_parsed_dates(parse_txn_feed(feed), N.TXN_DATE_FIELDS)
+    reason = F.coalesce(
+        "reason",
+        F.when(~N.txn_amount_ok(), "non_numeric_amount")
+        .when(~N.txn_amounts_fit(), "amount_too_large")
+        .when(~N.txn_dates_ok(), "unparseable_date"),
+    )
+    rows = rows.withColumn("reason", reason)
     if stage is not None:
         rows = stage("txn_rows", rows)
-    amount_ok, dates_ok = N.txn_amount_ok(), N.txn_dates_ok()
-    valid = rows.filter(amount_ok & dates_ok)
-    bad = rows.filter(~(amount_ok & dates_ok)).select(
-        "file_name",
-        "pos",
-        "landed_at",
-        F.when(~amount_ok, "non_numeric_amount").otherwise("unparseable_date").alias("reason"),
-    )
+    valid = _in_arrival_order(rows)
     return TxnBatch(
         rows=valid,
-        quarantine=read.quarantine.unionByName(bad),
+        quarantine=set_aside(rows),
         sales=N.txn_sales(valid, ingest_ts),
         collections=N.txn_collections(valid, ingest_ts),
     )
@@ -234,20 +238,28 @@ def refresh_derived(store: SnapshotStore, t: Tables, as_of: dt.date = DEFAULT_AS
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def _log_load(store: SnapshotStore, feed: str, quarantine: DataFrame, stats: DataFrame, load_id: str | None) -> None:
+    """Record a load once its tables are published: ``stats`` still describe
+    the tables before it, whose versions never change."""
+    store.append_log("quarantine", quarantine.withColumn("feed", F.lit(feed)), load_id)
+    store.append_log("run_log", stats, load_id)
+
+
 def load_crm(
     store: SnapshotStore,
     base: Tables,
     feed: DataFrame,
     ingest_ts: dt.datetime = DEFAULT_INGEST_TS,
     as_of: dt.date | None = DEFAULT_AS_OF,
+    load_id: str | None = None,
 ) -> Tables:
     """Merge a CRM feed into the store's current tables and publish them;
-    then refresh the derived tables unless ``as_of`` is None."""
+    then refresh the derived tables unless ``as_of`` is None. A load repeated
+    with the same ``load_id`` is logged once."""
     t = current_tables(store, base)
     b = crm_batch(feed, ingest_ts, store.stage)
-    store.append_log("quarantine", b.quarantine.withColumn("feed", F.lit("crm")))
-    store.append_log("run_log", crm_stats(feed, t, b, ingest_ts))
     publish_tables(store, merged_crm_tables(t, b))
+    _log_load(store, "crm", b.quarantine, crm_stats(feed, t, b, ingest_ts), load_id)
     t2 = current_tables(store, base)
     if as_of is not None:
         refresh_derived(store, t2, as_of)
@@ -260,13 +272,13 @@ def load_txn(
     feed: DataFrame,
     ingest_ts: dt.datetime = DEFAULT_INGEST_TS,
     as_of: dt.date | None = DEFAULT_AS_OF,
+    load_id: str | None = None,
 ) -> Tables:
     """Merge a payment feed into the store's current tables and publish them."""
     t = current_tables(store, base)
     b = txn_batch(feed, ingest_ts, store.stage)
-    store.append_log("quarantine", b.quarantine.withColumn("feed", F.lit("txn")))
-    store.append_log("run_log", txn_stats(feed, t, b, ingest_ts))
     publish_tables(store, merged_txn_tables(t, b, ingest_ts))
+    _log_load(store, "txn", b.quarantine, txn_stats(feed, t, b, ingest_ts), load_id)
     t2 = current_tables(store, base)
     if as_of is not None:
         refresh_derived(store, t2, as_of)
@@ -330,10 +342,6 @@ def incremental_crm_sync(
     return t
 
 
-def read_quarantine(store: SnapshotStore) -> DataFrame:
-    return store.read_log("quarantine", QUARANTINE_SCHEMA + ", feed string")
-
-
 def ingest_stats(
     t: Tables,
     crm_feed: DataFrame,
@@ -345,7 +353,3 @@ def ingest_stats(
     return crm_stats(crm_feed, t, crm_batch(crm_feed, ingest_ts, stage), ingest_ts).unionByName(
         txn_stats(txn_feed, t, txn_batch(txn_feed, ingest_ts, stage), ingest_ts)
     )
-
-
-def count_rows(df: DataFrame, name: str) -> DataFrame:
-    return df.agg(count_if(F.lit(True)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")

@@ -48,6 +48,9 @@ class FeedRead:
 def _value(x: F.Column, kind: F.Column, keep_raw: bool) -> F.Column:
     """Text of one JSON value given the value and its JSON type name."""
     text = F.variant_get(x, "$", "string")
+    # A number written with an exponent, such as 1E-5, becomes plain decimals.
+    plain = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"\.?0+$", "")
+    text = F.when(kind == "DOUBLE", F.coalesce(plain, text)).otherwise(text)
     if keep_raw:
         return F.when(kind != "VOID", text)
     nested = kind.startswith("OBJECT") | kind.startswith("ARRAY")
@@ -69,46 +72,64 @@ def spread_for_parsing(feed: DataFrame) -> DataFrame:
     return feed.repartition(cores)
 
 
-def read_feed(feed: DataFrame, fields: tuple[str, ...], raw_fields: tuple[str, ...] = ()) -> FeedRead:
-    """Parse a landed feed (file_name, pos, landed_at, payload) into one
-    string column per field, numbered by (landed_at, file_name, pos).
+def parse_feed(feed: DataFrame, fields: tuple[str, ...], raw_fields: tuple[str, ...] = ()) -> DataFrame:
+    """Every row of a landed feed (file_name, pos, landed_at, payload) with one
+    string column per field and a ``reason``, null unless the payload is no
+    JSON object.
 
     The payload is parsed once; each field is extracted once, its JSON type
     named once, and only then turned into text, so no expression repeats.
     """
-    feed = spread_for_parsing(feed)
     v = F.try_parse_json("payload")
-    is_object = v.isNotNull() & F.col("payload").rlike(r"^[ \t\n\r]*\{")
+    is_object = F.col("payload").rlike(r"^[ \t\n\r]*\{")
     keys = ["file_name", "pos", "landed_at"]
-    parsed = feed.select(*keys, "payload", v.alias("_v")).withColumn("_ok", is_object)
-    quarantine = parsed.filter(~F.col("_ok")).select(
-        *keys,
-        F.when(F.col("_v").isNull(), "invalid_json").otherwise("not_an_object").alias("reason"),
-    )
-    good = parsed.filter(F.col("_ok"))
-    xs = good.select(*keys, *[F.variant_get("_v", f"$['{f}']", "variant").alias(f"_x{i}") for i, f in enumerate(fields)])
+    parsed = spread_for_parsing(feed).select(*keys, "payload", v.alias("_v"))
+    reason = F.when(F.col("_v").isNull(), "invalid_json").when(~is_object, "not_an_object")
+    parsed = parsed.select(*keys, reason.alias("reason"), F.when(is_object, F.col("_v")).alias("_v"))
+    head = [*keys, "reason"]
+    xs = parsed.select(*head, *[F.variant_get("_v", f"$['{f}']", "variant").alias(f"_x{i}") for i, f in enumerate(fields)])
     kinds = xs.select(
-        *keys,
+        *head,
         *[F.col(f"_x{i}") for i in range(len(fields))],
         *[F.schema_of_variant(f"_x{i}").alias(f"_k{i}") for i in range(len(fields))],
     )
-    values = kinds.select(
-        *keys,
+    return kinds.select(
+        *head,
         *[
             F.when(F.col(f"_x{i}").isNotNull(), _value(F.col(f"_x{i}"), F.col(f"_k{i}"), f in raw_fields)).alias(f)
             for i, f in enumerate(fields)
         ],
     )
-    numbered = dense_sequence(values, ["landed_at", "file_name"], "pos")
-    return FeedRead(numbered.select("seq", *keys, *fields), quarantine)
+
+
+def set_aside(parsed: DataFrame) -> DataFrame:
+    """File, position, landing time and reason of the rows that have a reason."""
+    return parsed.where("reason is not null").select("file_name", "pos", "landed_at", "reason")
+
+
+def read_feed(parsed: DataFrame) -> FeedRead:
+    """Split parsed feed rows into valid ones, numbered by (landed_at,
+    file_name, pos), and those set aside. The rows are read several times, so
+    large feeds are best stored once after ``parse_feed``."""
+    good = parsed.where("reason is null").drop("reason")
+    numbered = dense_sequence(good, ["landed_at", "file_name"], "pos")
+    return FeedRead(numbered.select("seq", *good.columns), set_aside(parsed))
+
+
+def parse_crm_feed(feed: DataFrame) -> DataFrame:
+    return parse_feed(feed, CRM_FIELDS)
+
+
+def parse_txn_feed(feed: DataFrame) -> DataFrame:
+    return parse_feed(feed, TXN_FIELDS, TXN_RAW_FIELDS)
 
 
 def read_crm_feed(feed: DataFrame) -> FeedRead:
-    return read_feed(feed, CRM_FIELDS)
+    return read_feed(parse_crm_feed(feed))
 
 
 def read_txn_feed(feed: DataFrame) -> FeedRead:
-    return read_feed(feed, TXN_FIELDS, TXN_RAW_FIELDS)
+    return read_feed(parse_txn_feed(feed))
 
 
 def read_landed_files(spark: SparkSession, path: str) -> DataFrame:

@@ -54,14 +54,18 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return os.path.join(checkpoint_root(spark), "telesight", f"{purpose}-{stamp}-{uuid.uuid4().hex[:8]}")
 
 
-def temporary_folder(spark: SparkSession, purpose: str) -> str:
-    """A new run folder that is removed when the session's JVM ends."""
-    path = new_run_folder(spark, purpose)
+def remove_at_exit(spark: SparkSession, path: str) -> str:
+    """Have a folder that this run makes removed when the session's JVM ends."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return path
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """A new run folder that is removed when the session's JVM ends."""
+    return remove_at_exit(spark, new_run_folder(spark, purpose))
+
+
 def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once to a temporary folder and read it back: later steps
     scan the stored columns instead of recomputing (and re-parsing) them, and
@@ -139,17 +143,21 @@ class SnapshotStore:
         return written
 
     def stage(self, name: str, df: DataFrame) -> DataFrame:
-        """Write an intermediate table of this store once and read it back."""
-        path = os.path.join(self.root, "_staging", f"{name}-{uuid.uuid4().hex[:8]}")
+        """Write an intermediate table of this store once and read it back; it
+        is removed when the session's JVM ends."""
+        path = remove_at_exit(self.spark, os.path.join(self.root, "_staging", f"{name}-{uuid.uuid4().hex[:8]}"))
         df.write.parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
-    def append_log(self, name: str, rows: DataFrame) -> None:
-        """Append rows to a log table kept across runs (for example the run log)."""
-        rows.write.mode("append").parquet(os.path.join(self.root, "_logs", name))
+    def append_log(self, name: str, rows: DataFrame, entry: str | None = None) -> None:
+        """Append rows to a log table kept across runs (for example the run
+        log). Of several appends with the same ``entry`` the first one counts."""
+        path = os.path.join(self.root, "_logs", name, f"entry={entry or uuid.uuid4().hex}")
+        if not path_exists(self.spark, os.path.join(path, "_SUCCESS")):
+            rows.write.mode("append").parquet(path)
 
     def read_log(self, name: str, schema: str) -> DataFrame:
         path = os.path.join(self.root, "_logs", name)
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
+        return self.spark.read.schema(schema).parquet(path).drop("entry")
