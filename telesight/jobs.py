@@ -22,6 +22,7 @@ from telesight.operators import intervals as IV
 from telesight.operators import sketches as SK
 from telesight.plans import audit as A
 from telesight.plans import insights as X
+from telesight.plans import leads as PL
 from telesight.plans import propensity as P
 from telesight.plans import loads as L
 from telesight.plans import reports as R
@@ -536,3 +537,11 @@ def source_cohort_roi(spark: SparkSession, root: str) -> DataFrame:
 
 def reconcile_crm_sales(spark: SparkSession, root: str) -> DataFrame:
     return V.reconcile_crm_sales(_crm_rows(spark, root), read_table(spark, root, "sale_orders"))
+
+
+def consolidate_duplicate_leads(spark: SparkSession, root: str) -> DataFrame:
+    return PL.consolidate_duplicate_leads(_store(spark, "people"), _tables(spark, root))
+
+
+def reassign_leads(spark: SparkSession, root: str) -> DataFrame:
+    return PL.reassign_leads(_tables(spark, root))

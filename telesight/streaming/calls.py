@@ -1,34 +1,31 @@
 """Call-log streams: rep-day call counts and zero-second alerts.
 
-The call log is append-only and at-least-once: rows arrive up to ten days
-after they happened, and some arrive twice. Both streams
-
-* watermark on the call time with the allowed lateness, and drop repeated
-  call ids within it (``dropDuplicatesWithinWatermark``), so a repeat is
-  never counted twice and state stays bounded;
-* keep per-window aggregates in state (tumbling day or hour windows);
-* write each micro-batch's updated windows into a stored table with
-  ``foreachBatch``, replacing those keys, so replaying a batch after a
-  restart rewrites the same values.
-
-A row later than the allowed lateness is dropped by the stream; the batch
-refresh of the same table (``repair``) restores exact counts for such days.
+The call log is append-only and at-least-once: rows arrive days after they
+happened, and some arrive twice. Each micro-batch is appended to a copy of the
+log that is partitioned by call day. The counts of the days it touches are then
+computed again from that copy and replace the stored ones.
+
+So no row comes too late to count, no state grows with the busiest rep, and a
+batch that Spark repeats after a restart changes nothing, as repeated calls
+count once.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from telesight.functions.exprs import count_if, is_connected, is_zero_second
-from telesight.operators.derived import rep_daily_calls
+from telesight.functions.exprs import count_if, is_zero_second, lit_date
 from telesight.sources.store import SnapshotStore
 from telesight.sources.tables import SCHEMAS
 
-DEFAULT_LATENESS = "11 days"
-DAILY_KEYS = ["bd_id", "call_date"]
-HOURLY_KEYS = ["bd_id", "window_start"]
+DAY = "call_day"
+NO_DAY = dt.date(1900, 1, 1)  # of calls without a time
 
 
 def call_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -39,39 +36,13 @@ def call_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.parquet(path)
 
 
-def _deduplicated(calls: DataFrame, lateness: str) -> DataFrame:
-    """Event time as a timestamp (session zone UTC), watermarked, one row per call id."""
+def rep_hourly_calls(unique_calls: DataFrame) -> DataFrame:
+    """Calls and zero-second calls per rep and clock hour."""
+    hour = F.date_trunc("hour", "call_timestamp").cast("timestamp_ntz")
     return (
-        calls.withColumn("event_time", F.col("call_timestamp").cast("timestamp"))
-        .withWatermark("event_time", lateness)
-        .dropDuplicatesWithinWatermark(["call_id"])
-    )
-
-
-def daily_call_counts(calls: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Streaming rep-day counts with the same columns as ``rep_daily_calls``."""
-    d = _deduplicated(calls, lateness).filter(F.col("bd_id").isNotNull())
-    g = d.groupBy("bd_id", F.window("event_time", "1 day").alias("w")).agg(
-        F.count(F.lit(1)).alias("total_calls"),
-        count_if(is_connected()).alias("connected_calls"),
-        count_if(is_zero_second()).alias("zero_sec_calls"),
-        F.coalesce(F.sum("duration_seconds"), F.lit(0)).cast("bigint").alias("talktime_seconds"),
-        F.size(F.collect_set("lead_id")).cast("bigint").alias("unique_leads_called"),
-    )
-    return g.select(
-        "bd_id", F.to_date(F.col("w.start")).alias("call_date"), "total_calls", "connected_calls",
-        "zero_sec_calls", "talktime_seconds", "unique_leads_called",
-    )
-
-
-def hourly_zero_second_counts(calls: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Streaming rep-hour call and zero-second counts."""
-    d = _deduplicated(calls, lateness).filter(F.col("bd_id").isNotNull())
-    g = d.groupBy("bd_id", F.window("event_time", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("calls"), count_if(is_zero_second()).alias("zero_sec_calls")
-    )
-    return g.select(
-        "bd_id", F.col("w.start").cast("timestamp_ntz").alias("window_start"), "calls", "zero_sec_calls"
+        unique_calls.filter(F.col("bd_id").isNotNull())
+        .groupBy("bd_id", hour.alias("window_start"))
+        .agg(F.count(F.lit(1)).alias("calls"), count_if(is_zero_second()).alias("zero_sec_calls"))
     )
 
 
@@ -83,54 +54,43 @@ def zero_second_alerts(counts: DataFrame, min_calls: int = 10, share: float = 0.
     )
 
 
-def replace_keys(store: SnapshotStore, name: str, keys: list[str], updates: DataFrame) -> None:
-    """Publish ``name`` with the rows of ``updates`` replacing those keys."""
-    if store.has(name):
-        current = store.read(name)
-        kept = current.join(updates.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(updates)
-    else:
-        merged = updates
-    store.publish({name: merged})
+def _day_of(time: str) -> F.Column:
+    return F.coalesce(F.to_date(time), lit_date(NO_DAY))
 
 
-def _sink(store: SnapshotStore, name: str, keys: list[str]):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(keys)
-        replace_keys(store, name, keys, rows)
-
-    return write
+def recount_days(
+    store: SnapshotStore, name: str, counts: Callable[[DataFrame], DataFrame], time: str, batch: DataFrame
+) -> None:
+    """Add a batch of calls to the store's copy of the log and publish ``name``
+    with ``counts`` of the days in it; ``time`` is the column of ``counts`` that
+    holds the day or hour."""
+    log = os.path.join(store.root, "_calls", name)
+    dated = batch.withColumn(DAY, _day_of("call_timestamp"))
+    dated.repartitionByRange(DAY, "call_id").write.mode("append").partitionBy(DAY).parquet(log)
+    days = [r[0] for r in dated.select(DAY).distinct().collect()]  # calendar days, which prune the scan
+    calls = store.spark.read.schema(SCHEMAS["calls"]).parquet(log)
+    fresh = counts(calls.filter(F.col(DAY).isin(days)).drop(DAY).distinct())
+    if store.has(name):
+        fresh = store.read(name).filter(~_day_of(time).isin(days)).unionByName(fresh)
+    store.publish({name: fresh})
 
 
 def start_counts_stream(
-    counts: DataFrame,
+    calls: DataFrame,
+    counts: Callable[[DataFrame], DataFrame],
+    time: str,
     store: SnapshotStore,
     name: str,
-    keys: list[str],
     checkpoint: str,
     available_now: bool = True,
     processing_time: str = "1 minute",
 ) -> StreamingQuery:
-    """Run a counts stream into the stored table ``name`` (update mode)."""
-    w = counts.writeStream.outputMode("update").foreachBatch(_sink(store, name, keys)).option(
-        "checkpointLocation", checkpoint
-    )
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)
-    return w.start()
-
-
-def dropped_rows(query: StreamingQuery) -> int:
-    """Rows the stream's watermark dropped as too late, over its recent progress."""
-    total = 0
-    for p in query.recentProgress:
-        ops = p.get("stateOperators", []) if isinstance(p, dict) else getattr(p, "stateOperators", [])
-        for op in ops:
-            n = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else getattr(op, "numRowsDroppedByWatermark", 0)
-            total += int(n or 0)
-    return total
+    """Keep the stored table ``name`` equal to ``counts`` of all calls so far."""
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty():
+            recount_days(store, name, counts, time, batch)
 
-def repair_daily_calls(store: SnapshotStore, name: str, unique_calls: DataFrame) -> None:
-    """Batch refresh of the stored rep-day table from the whole call log,
-    restoring exact counts for days that lost rows beyond the lateness."""
-    store.publish({name: rep_daily_calls(unique_calls)})
+    w = calls.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)
+    return w.start()

@@ -12,6 +12,7 @@ files were consumed, so none is applied twice or skipped.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -45,11 +46,12 @@ def start_feed_ingest(
     """Start merging each newly landed ``kind`` ('crm' or 'txn') file into
     the store, refreshing the derived tables after every batch."""
     load = L.load_crm if kind == "crm" else L.load_txn
+    stream = uuid.uuid5(uuid.NAMESPACE_URL, checkpoint).hex  # a stream is known by its checkpoint
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        load(store, base, batch, ingest_ts, as_of)
+        load(store, base, batch, ingest_ts, as_of, load_id=f"{stream}-{batch_id}")
 
     w = (
         feed_stream(spark, path, kind, max_files_per_trigger)

@@ -15,6 +15,7 @@ from telesight.operators import normalize as N
 from telesight.operators import sketches as SK
 from telesight.operators.derived import rep_daily_calls
 from telesight.operators.sequence import dense_sequence
+from telesight.plans.loads import txn_batch
 from telesight.sources import feeds
 from telesight.sources.settings import config_values, load_settings
 from telesight.sources.tables import SCHEMAS, load_tables
@@ -147,6 +148,24 @@ def test_txn_net_amount_keeps_zero_and_empty(spark):
     assert coll["txn_1"].status == "Paid" and coll["txn_3"].status == "Partial"
 
 
+def test_exponents_and_oversized_amounts(spark):
+    # Made-up payment payloads for the test.
+    day = '"TxnOn": "2026-06-01 10:00:00"'
+    payloads = [
+        '{"TxnId": 1, "Amount": 1E3, "paidAmount": 1e-05, %s}' % day,
+        '{"TxnId": 2, "Amount": "123456789012345", %s}' % day,
+        '\n {"TxnId": 3, "Amount": "1", "netAmount": "none", %s}' % day,
+        "{",
+    ]
+    feed = feed_rows(spark, payloads)
+    first = feeds.read_txn_feed(feed).rows.filter("seq = 1").first()
+    assert (first.Amount, first.paidAmount) == ("1000", "0.00001")
+    batch = txn_batch(feed)
+    assert [r.order_id for r in batch.sales.collect()] == ["txn_1"]
+    reasons = {r.pos: r.reason for r in batch.quarantine.collect()}
+    assert reasons == {1: "amount_too_large", 2: "non_numeric_amount", 3: "invalid_json"}
+
+
 def test_leader_names_and_slugs(spark):
     # Made-up team names for the test.
     names = ["Team Druve Kazel (Select)", "  Team  Gil Fen ATL (AGM) ", "टीम", "Team (ASM)", "Alpha/Beta (asm)"]

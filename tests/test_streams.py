@@ -30,41 +30,39 @@ def rows(df, keys):
 
 
 def test_daily_call_stream_equals_batch_after_restart(spark, sf001):
+    """The newest calls land first, so most others are weeks late."""
     run = tempfile.mkdtemp(prefix="stream-test-", dir=spark.conf.get("spark.checkpoint.dir"))
-    calls = read_table(spark, sf001, "calls").withColumn("_row", F.monotonically_increasing_id())
-    half = calls.approxQuantile("_row", [0.5], 0.0)[0]
-    first = calls.filter(F.col("_row") <= half)
-    second = calls.filter(F.col("_row") > half)
-    landing, ck = os.path.join(run, "land"), os.path.join(run, "ck")
-    store = SnapshotStore(spark, os.path.join(run, "store"))
-    land(first, landing, ["_row"], 2, start=1)
-    q1 = SC.start_counts_stream(SC.daily_call_counts(SC.call_stream(spark, landing, 1)), store, "d", SC.DAILY_KEYS, ck)
-    q1.awaitTermination()
-    land(second, landing, ["_row"], 2, start=3)
-    q2 = SC.start_counts_stream(SC.daily_call_counts(SC.call_stream(spark, landing, 1)), store, "d", SC.DAILY_KEYS, ck)
-    q2.awaitTermination()
-    unique = load_tables(spark, sf001).unique_calls
-    if SC.dropped_rows(q1) + SC.dropped_rows(q2) > 0:
-        SC.repair_daily_calls(store, "d", unique)
-    assert rows(store.read("d"), SC.DAILY_KEYS) == rows(rep_daily_calls(unique), SC.DAILY_KEYS)
+    calls = read_table(spark, sf001, "calls")
+    middle = calls.select(F.percentile_approx(F.col("call_timestamp"), 0.5)).first()[0]
+    landing, store = os.path.join(run, "land"), SnapshotStore(spark, os.path.join(run, "store"))
+    for k, part in enumerate((F.col("call_timestamp") > middle, F.col("call_timestamp") <= middle)):
+        calls.filter(part).write.parquet(os.path.join(landing, f"part-{k}"))
+        q = SC.start_counts_stream(
+            SC.call_stream(spark, landing, 1), rep_daily_calls, "call_date", store, "d", os.path.join(run, "ck")
+        )
+        q.awaitTermination()
+    # A batch that is applied again changes nothing.
+    SC.recount_days(store, "d", rep_daily_calls, "call_date", calls.filter(F.col("call_timestamp") > middle))
+    keys = ["bd_id", "call_date"]
+    assert rows(store.read("d"), keys) == rows(rep_daily_calls(load_tables(spark, sf001).unique_calls), keys)
 
 
 def test_zero_second_alert_stream_equals_batch(spark, sf001):
     run = tempfile.mkdtemp(prefix="stream-test-", dir=spark.conf.get("spark.checkpoint.dir"))
     landing = os.path.join(run, "land")
-    land(read_table(spark, sf001, "calls"), landing, ["call_timestamp"], 3)
+    land(read_table(spark, sf001, "calls"), landing, ["call_timestamp"], 2)
     store = SnapshotStore(spark, os.path.join(run, "store"))
     q = SC.start_counts_stream(
-        SC.hourly_zero_second_counts(SC.call_stream(spark, landing, 1)), store, "h", SC.HOURLY_KEYS,
-        os.path.join(run, "ck"),
+        SC.call_stream(spark, landing, 1), SC.rep_hourly_calls, "window_start", store, "h", os.path.join(run, "ck")
     )
     q.awaitTermination()
-    calls = load_tables(spark, sf001).unique_calls.filter("bd_id is not null")
-    batch = calls.groupBy("bd_id", F.date_trunc("hour", "call_timestamp").alias("window_start")).agg(
-        F.count(F.lit(1)).alias("calls"), F.sum(F.when(F.col("duration_seconds") == 0, 1).otherwise(0)).alias("zero_sec_calls")
-    )
-    assert rows(store.read("h"), SC.HOURLY_KEYS) == rows(batch, SC.HOURLY_KEYS)
-    assert rows(SC.zero_second_alerts(store.read("h")), SC.HOURLY_KEYS) == rows(SC.zero_second_alerts(batch), SC.HOURLY_KEYS)
+    calls = {r.call_id: r for r in read_table(spark, sf001, "calls").filter("bd_id is not null").collect()}
+    want = {}
+    for r in calls.values():
+        n = want.setdefault((r.bd_id, r.call_timestamp.replace(minute=0, second=0, microsecond=0)), [0, 0])
+        n[0] += 1
+        n[1] += r.duration_seconds == 0
+    assert rows(store.read("h"), ["bd_id", "window_start"]) == sorted((*k, *n) for k, n in want.items())
 
 
 def test_crm_feed_stream_equals_one_batch_load(spark, sf001):
