@@ -17,23 +17,13 @@ from telesight.functions.constants import DEFAULT_AS_OF
 from telesight.functions.exprs import count_if
 from telesight.plans import insights as X
 from telesight.plans import reports as R
+from telesight.sources.exports import REQUIRED
 from telesight.sources.settings import Config
-from telesight.sources.store import SnapshotStore
+from telesight.sources.store import SnapshotStore, materialize
 from telesight.sources.tables import Tables
 
 AUDITED = ("team_leaders", "bds", "campaigns", "leads", "calls", "sale_orders", "followups", "collections")
 
-# Columns that must not be null, per table.
-REQUIRED = {
-    "team_leaders": ["name"],
-    "bds": ["name"],
-    "campaigns": ["source"],
-    "calls": ["call_timestamp"],
-    "sale_orders": ["gross_amount", "net_amount", "sale_date"],
-    "followups": ["scheduled_date"],
-    "collections": ["amount_due", "due_date"],
-}
-
 # References: (table, column, parent table, parent key).
 REFERENCES = [
     ("leads", "assigned_bd_id", "bds", "bd_id"),
@@ -115,6 +105,7 @@ def dashboard_reports(t: Tables, cfg: Config, as_of: dt.date = DEFAULT_AS_OF) ->
         "overdue_collections": R.overdue_collections(t, as_of),
         "conversion_funnel": R.conversion_funnel(t),
         "daily_call_report": R.daily_call_report(t, as_of),
+        "daily_call_series": R.daily_call_series(t, as_of),
         "aging_buckets": R.aging_buckets(t, as_of),
         "aging_by_rep": R.aging_by_rep(t, as_of),
         "team_scorecard": R.team_scorecard(t),
@@ -129,7 +120,8 @@ def dashboard_reports(t: Tables, cfg: Config, as_of: dt.date = DEFAULT_AS_OF) ->
 def dashboard_snapshot(store: SnapshotStore, t: Tables, cfg: Config, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Compute every report, publish each as its own table in one snapshot,
     and return (report, row_count) read from the stored tables."""
-    reports = dashboard_reports(t, cfg, as_of)
+    calls = materialize(store.spark, t.unique_calls, "calls")  # which nearly every report reads
+    reports = dashboard_reports(t.with_tables(calls=calls, calls_are_unique=True), cfg, as_of)
     store.publish(reports)
     spark = store.spark
     counts = [(n, store.read(n).count()) for n in reports]

@@ -34,6 +34,8 @@ from telesight.operators.facts import (
     lead_call_facts,
     lead_sale_facts,
     rep_call_facts,
+    rep_lead_facts,
+    rep_sales_facts,
     with_contacted_flag,
 )
 from telesight.operators.intervals import micros, rapid_dial_bursts
@@ -229,7 +231,7 @@ def daily_manipulation(t: Tables, min_burst_calls: int = 5) -> DataFrame:
         .groupBy("bd_id", F.to_date("scheduled_date").alias("call_date"))
         .agg(count_if(F.col("status") == "Missed").alias("missed"))
     )
-    a = rep_activity(t).select("bd_id", "sales", "assigned")
+    a = rep_lead_facts(t.leads).join(rep_sales_facts(t.sale_orders), "bd_id", "full").select("bd_id", "sales", "assigned")
     d = (
         daily.join(bursts, ["bd_id", "call_date"], "left")
         .join(ghosts, ["bd_id", "call_date"], "left")
@@ -837,9 +839,9 @@ def forecast_scenarios(t: Tables, cfg: Config, as_of: dt.date = DEFAULT_AS_OF) -
 
 def daily_leaders(t: Tables, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Leaders of the reporting month to date: best rep by confirmed
-    revenue, best rep by real conversion, best team by conversion, best
-    source by return on spend, and the best cohort of the last four weeks by
-    contact rate."""
+    revenue, best rep by real conversion, best team by conversion, and the best
+    cohort of the last four weeks by contact rate. The best source is the one
+    with the highest return on all its spend so far, which has no dates."""
     start = as_of.replace(day=1)
     m = t.with_tables(
         sale_orders=t.sale_orders.filter(_between_days("sale_date", start, as_of)),
@@ -854,7 +856,7 @@ def daily_leaders(t: Tables, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
         F.sum("sales").alias("s"), F.sum("contacted").alias("c")
     ).select(F.lit("team_real_cvr").alias("category"), F.col("team_leader_id").alias("entity"),
              ratio(F.col("s"), F.col("c")).alias("value"))
-    roi = source_roi(m).filter(F.col("roi_pct").isNotNull()).select(
+    roi = source_roi(t).filter(F.col("roi_pct").isNotNull()).select(
         F.lit("source_roi").alias("category"), F.col("source").alias("entity"), F.col("roi_pct").cast("double").alias("value")
     )
     cohorts = cohort_conversion(t, as_of).filter(F.col("cohort_week") >= lit_date(as_of - dt.timedelta(days=27))).select(

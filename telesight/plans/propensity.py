@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from telesight.functions.constants import DEFAULT_AS_OF
 from telesight.functions.exprs import count_if, is_connected, is_open_status, is_zero_second
+from telesight.sources.store import materialize
 from telesight.sources.tables import Tables
 
 CATEGORICAL = ["temperature", "category", "source"]
@@ -85,20 +86,20 @@ def lead_features(t: Tables, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
 
 
 def propensity_pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL],
                             handleInvalid="keep")
     numeric = VectorAssembler(inputCols=NUMERIC, outputCol="num_raw")
     scaler = StandardScaler(inputCol="num_raw", outputCol="num", withMean=True, withStd=True)
     assembler = VectorAssembler(inputCols=["num", *[f"{c}_oh" for c in CATEGORICAL]], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01, elasticNetParam=0.0)
-    return Pipeline(stages=[*indexers, encoder, numeric, scaler, assembler, lr])
+    return Pipeline(stages=[indexer, encoder, numeric, scaler, assembler, lr])
 
 
 def lead_conversion_propensity(t: Tables, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Probability of converting for every open lead and every held-out
     closed lead (flagged ``held_out``)."""
-    f = lead_features(t, as_of)
+    f = materialize(t.leads.sparkSession, lead_features(t, as_of), "lead-features")  # each stage of the fit reads them
     train = f.filter(F.col("label").isNotNull() & ~F.col("held_out"))
     model = propensity_pipeline().fit(train)
     scored = model.transform(f.filter(F.col("is_open") | F.col("held_out")))
