@@ -99,7 +99,7 @@ def expand(first: int, rules: np.ndarray, symbols: np.ndarray) -> np.ndarray:
 
 class WordEncoder:
     """Encodes texts with a tokenizer that cuts them at white space, and
-    between a letter and a full stop or comma, and ignores the case of A-Z.
+    between a letter and a full stop or comma.
 
     A text then has the ids of its parts, and a part is encoded once for all
     texts in which it occurs, as long as there is room to remember it.
@@ -138,7 +138,7 @@ class WordEncoder:
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and how many each has. Null has none."""
-        texts = pc.replace_substring_regex(pc.ascii_lower(pc.fill_null(texts, "")), "([a-z])([.,])", r"\1 \2")
+        texts = pc.replace_substring_regex(pc.fill_null(texts, ""), "([A-Za-z])([.,])", r"\1 \2")
         lists = pc.ascii_split_whitespace(texts)
         coded = lists.flatten().dictionary_encode()
         parts = coded.dictionary.to_pylist()

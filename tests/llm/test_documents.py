@@ -174,6 +174,7 @@ def test_odd_words_are_encoded_like_whole_texts():
 
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = ["It's Σ.x,y ..,a \x01 b\x01c", "é. a̧,b c d", "x.,y 12.5,7 İI", "", None]
+    texts += ["<|ENDOFTEXT|> <|endoftext|>", "J\u030c", "H\u0331 T\u0308 W\u030a", "End.Of,A.b"]
     ids, counts = tokens.WordEncoder(open(file, encoding="utf-8").read())(pa.array(texts))
     expected = [Tokenizer.from_file(file).encode(t or "", add_special_tokens=False).ids for t in texts]
     assert np.split(ids, np.cumsum(counts)[:-1])[0].tolist() == expected[0]
