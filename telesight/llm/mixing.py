@@ -1,12 +1,13 @@
 """Mixing of sources to target weights.
 
-The corpus is laid out as blocks with equal numbers of words. Sources get whole
-blocks by the Sainte-Lague method: the next block goes to the source with the
-highest quotient of its target by 2k + 1, k being the blocks it has. A source is
-cut into shards of bounded size, which share its blocks by the same method, and
-each shard takes its blocks from a random order of its documents, going round
-from a random start. So all but the documents at the two ends of what a shard
-takes are taken whole, and none much more often than the others.
+A source gets its target to the word: blocks of BLOCK_WORDS words and a last,
+shorter one. Targets are rounded to words by the Sainte-Lague method: the next
+word goes to the source with the highest quotient of its target by 2k + 1, k
+being the words it has. A source is cut into shards of bounded size, which share
+its words by the same method, and each shard takes its blocks from a random
+order of its documents, going round from a random block on. So all but the
+documents at the two ends of what a shard takes are taken whole, and none much
+more often than the others.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ from telesight.llm.text import GAP, SPACES, packed, word_count
 REPEATS = 3  # a document is taken at most so often
 SHARD_WORDS = 20_000_000  # about 100 MB of text, so the table of shards is a millionth of the corpus and is broadcast
 BLOCK_WORDS = 2048
-MIN_BLOCKS = 100_000  # smaller corpora have shorter blocks, down to a word
 
 
 def capped_targets(sizes: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -70,11 +70,10 @@ def mix_sources(docs: DataFrame, weights=lambda rank: rank % 3 + 1, seed: int =
     sizes = sums["source_size"].to_numpy(np.int64)
     sums["target"] = capped_targets(sizes, np.array([weights(k) for k in range(len(sums))], float))
     sums["n_shards"] = -(-sizes // SHARD_WORDS) + (sizes == 0)
-    block = int(min(BLOCK_WORDS, max(1, sizes.sum() // MIN_BLOCKS)))
-    sums["blocks"] = sainte_lague(sums["target"].to_numpy(), int(round(sums["target"].sum() / block)), REPEATS * sizes // block)
+    sums["quota"] = sainte_lague(sums["target"].to_numpy(), int(round(sums["target"].sum())), REPEATS * sizes)
     known = spark.createDataFrame(
         [tuple(None if pd.isna(v) else v for v in r) for r in sums.itertuples(index=False, name=None)],
-        "source string, source_size long, target double, n_shards long, blocks long",
+        "source string, source_size long, target double, n_shards long, source_quota long",
     )
 
     dealt = rows.join(F.broadcast(known), rows["source"].eqNullSafe(known["source"])).drop(known["source"])
@@ -84,10 +83,10 @@ def mix_sources(docs: DataFrame, weights=lambda rank: rank % 3 + 1, seed: int =
     def share(shards: pd.DataFrame) -> pd.DataFrame:
         shards = shards.sort_values("shard", ignore_index=True)
         words = shards["words"].to_numpy(np.int64)
-        shards["quota"] = block * sainte_lague(words.astype(float), int(shards["blocks"][0]), REPEATS * words // block)
+        shards["quota"] = sainte_lague(words.astype(float), int(shards["source_quota"][0]), REPEATS * words)
         return shards[["source", "shard", "words", "quota"]]
 
-    shards = dealt.groupBy("source", "shard").agg(F.sum("size").alias("words"), F.first("blocks").alias("blocks"))
+    shards = dealt.groupBy("source", "shard").agg(F.sum("size").alias("words"), F.first("source_quota").alias("source_quota"))
     shards = shards.groupBy("source").applyInPandas(share, "source string, shard long, words long, quota long")
     shards = F.broadcast(shards.select(F.col("source").alias("of"), F.col("shard").alias("part"), "words", "quota"))
 
@@ -96,7 +95,7 @@ def mix_sources(docs: DataFrame, weights=lambda rank: rank % 3 + 1, seed: int =
     placed = placed.join(shards, F.col("source").eqNullSafe(F.col("of")) & (F.col("shard") == F.col("part")))
     # The quota goes whole times round the shard; the rest is an arc of it, from a random block on.
     begin = F.pmod(F.xxhash64(F.lit(seed + 2), "source", "shard"), F.greatest("words", F.lit(1)))
-    begin = begin - begin % F.lit(block)
+    begin = begin - begin % F.lit(BLOCK_WORDS)
     arc = F.expr("quota % greatest(words, 1L)")
     inside = lambda a, b: F.greatest(F.lit(0), F.least("stop", b) - F.greatest(F.col("stop") - F.col("size"), a))
     once = inside(begin, begin + arc) + inside(F.lit(0), begin + arc - F.col("words"))

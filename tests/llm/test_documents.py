@@ -134,6 +134,19 @@ def test_mix(docs, rows):
     assert sorted(mixing.take_mix(docs).collect(), key=str) == sorted(mixing.take_mix(docs).collect(), key=str)
 
 
+def test_small_sources_get_their_target_in_a_large_corpus(spark, monkeypatch):
+    """The texts are numbers that stand for so many words, 300 million in all."""
+    monkeypatch.setattr(mixing, "word_count", lambda text: text.cast("long"))
+    sizes = [("large", 1_000_000)] * 300 + [("tiny", 200)] * 3 + [("small", 340)] * 4 + [("word", 1)]
+    docs = spark.createDataFrame([(i, str(n), source) for i, (source, n) in enumerate(sizes)], "doc_id long, text string, source string")
+    found = mixing.mix_sources(docs, lambda rank: 1).toPandas()
+    found["source"] = [r["source"] for r in found["row"]]
+    assert (found["taken"] <= 3 * found["size"]).all()
+    assert found["taken"].sum() == round(found.groupby("source")["target"].first().sum())
+    for _, own in found.groupby("source"):
+        assert abs(own["taken"].sum() - own["target"].iloc[0]) <= 1
+
+
 def test_highest_quotients_take_the_seats():
     votes = np.array([53.0, 24.0, 23.0])
     for seats in range(1, 40):
