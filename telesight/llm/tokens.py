@@ -3,7 +3,7 @@
 Texts are sorted by id over many files and encoded with a tokenizer of the
 ``tokenizers`` library. A file holds blocks of whole documents. Each block is
 compressed by Re-Pair: frequent pairs of neighbouring ids are replaced by new
-symbols, over and over. The block stores the pair behind every new symbol and
+symbols, until no pair is frequent. The block stores the pair behind every new symbol and
 the number of ids it stands for, so one document can be decoded alone.
 
 Format: Parquet, a row per block, with the columns of BLOCK_SCHEMA. Arrays of
@@ -28,7 +28,7 @@ from telesight.llm.text import pieces
 
 END_ID = 2
 BREAK = np.uint32(2**32 - 1)  # stands for the id at a document's end while its block is compressed
-ROUNDS = 4
+NO_PAIR = np.uint64(2**64 - 1)
 MIN_COUNT = 16  # a pair is replaced if it occurs so often in its block
 BLOCK_BYTES = 4 << 20  # of text
 KNOWN_PARTS = 1_500_000  # parts of texts of which a process remembers the ids
@@ -44,29 +44,39 @@ BLOCK_SCHEMA = (
 
 def compress(ids: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
     """The first new symbol, the rules (pairs, a row each) and the shortened
-    sequence. BREAK is in no pair, so it keeps documents apart."""
+    sequence, in which no pair occurs MIN_COUNT times, overlaps left out. BREAK
+    is in no pair, so it keeps documents apart."""
     first = symbol = int(ids[ids != BREAK].max(initial=END_ID)) + 1
     rules = []
-    for _ in range(ROUNDS):
+    slot = lambda p: ((p * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(46)).astype(np.int64)
+    while True:
         pairs = (ids[:-1].astype(np.uint64) << np.uint64(32)) | ids[1:]
-        pairs[(ids[:-1] == BREAK) | (ids[1:] == BREAK)] = 0
-        ordered = np.sort(pairs)
-        starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(ordered) else np.zeros(0, int)
+        breaks = np.flatnonzero(ids == BREAK)
+        pairs[breaks[breaks < len(pairs)]] = pairs[breaks[breaks > 0] - 1] = NO_PAIR
+        # Of overlapping pairs of the same id every second one counts.
+        same = np.flatnonzero(ids[:-1] == ids[1:])
+        run = np.diff(same, prepend=-2) > 1
+        begin = np.maximum.accumulate(np.where(run, same, 0))
+        pairs[same[(same - begin) % 2 == 1]] = NO_PAIR
+        slots = slot(pairs)
+        ordered = np.sort(pairs[(np.bincount(slots, minlength=1 << 18) >= MIN_COUNT)[slots]])
+        ordered = ordered[: np.searchsorted(ordered, NO_PAIR)]
+        starts = np.flatnonzero(np.diff(ordered, prepend=NO_PAIR))
         often = np.diff(np.append(starts, len(ordered))) >= MIN_COUNT
         chosen = ordered[starts[often]]
-        chosen = chosen[chosen > 0]
         if not len(chosen):
             break
-        slot = lambda p: (p * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(46)
         table = np.zeros(1 << 18, np.int64)
         table[slot(chosen)] = np.arange(len(chosen))  # pairs that lose their slot may come up in a later round
-        rule = table[slot(pairs)]
+        rule = table[slots]
         found = np.flatnonzero(chosen[rule] == pairs)
         # Of overlapping pairs every second one is replaced.
-        run = np.concatenate([[True], np.diff(found) > 1]) if len(found) else np.zeros(0, bool)
+        run = np.diff(found, prepend=-2) > 1
         begin = np.maximum.accumulate(np.where(run, found, 0))
         found = found[(found - begin) % 2 == 0]
-        ids[found] = symbol + rule[found]
+        used = np.bincount(rule[found], minlength=len(chosen)) > 0
+        ids[found] = symbol + (np.cumsum(used) - 1)[rule[found]]
+        chosen = chosen[used]
         keep = np.ones(len(ids), bool)
         keep[found + 1] = False
         ids = ids[keep]

@@ -180,6 +180,22 @@ def test_tokens_round_trip(spark, docs, rows, tmp_path):
         start += len(ids)
 
 
+def test_no_frequent_pair_is_left_in_compressed_ids():
+    rng = np.random.default_rng(4)
+    passage, brk = rng.integers(0, 5000, 300), [tokens.BREAK]
+    parts = [p for _ in range(40) for p in (passage, rng.integers(0, 300, 50), brk)]
+    ids = np.concatenate([*parts, np.zeros(999), brk, brk]).astype(np.uint32)
+    first, rules, symbols = tokens.compress(ids.copy())
+    pairs = defaultdict(list)
+    for k, pair in enumerate(zip(symbols.tolist(), symbols[1:].tolist())):
+        if tokens.BREAK not in pair and pairs[pair][-1:] != [k - 1]:
+            pairs[pair].append(k)
+    assert max(map(len, pairs.values())) < tokens.MIN_COUNT
+    assert tokens.expanded_lengths(first, rules).max() >= 300
+    whole = [tokens.expand(first, rules, np.array([s], np.uint32)) if s != tokens.BREAK else [s] for s in symbols]
+    assert np.concatenate(whole).tolist() == ids.tolist()
+
+
 def test_odd_words_are_encoded_like_whole_texts():
     from tokenizers import Tokenizer
 
