@@ -58,6 +58,7 @@ def sainte_lague(votes: np.ndarray, seats: int, most: np.ndarray) -> np.ndarray:
 def mix_sources(docs: DataFrame, weights=lambda rank: rank % 3 + 1, seed: int = 7) -> DataFrame:
     """Every row as a struct ``row`` with its ``size`` in words, its source's
     ``source_size`` and ``target``, and ``taken``, the words that the mix takes of it.
+    They run from word ``first`` (counted from 0) on, over the text again and again.
 
     ``weights`` maps the rank of a source, by code points with null last, to its
     weight. The mix has as many words as the corpus, unless the sources are too
@@ -100,17 +101,23 @@ def mix_sources(docs: DataFrame, weights=lambda rank: rank % 3 + 1, seed: int =
     inside = lambda a, b: F.greatest(F.lit(0), F.least("stop", b) - F.greatest(F.col("stop") - F.col("size"), a))
     once = inside(begin, begin + arc) + inside(F.lit(0), begin + arc - F.col("words"))
     taken = F.col("size") * F.expr("quota div greatest(words, 1L)") + once
-    return placed.select("row", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    skipped = begin - (F.col("stop") - F.col("size"))
+    first = F.when((arc > 0) & (skipped > 0) & (begin < F.col("stop")), skipped).otherwise(0)
+    return placed.select("row", "size", "source_size", "target", taken.cast("long").alias("taken"), first.cast("long").alias("first"))
 
 
 def take_mix(docs: DataFrame, weights=lambda rank: rank % 3 + 1, seed: int = 7) -> DataFrame:
-    """``docs`` as the mix takes them: left out, repeated, or cut to their
-    first words where the mix takes them in part. A column ``n_chars`` follows
-    the text."""
-    times = F.explode(F.expr("sequence(1L, cast(ceil(taken / size) as long))"))
-    rows = mix_sources(docs, weights, seed).where("taken > 0").select("row", "size", "taken", times.alias("k"))
-    words = F.least("size", F.expr("taken - (k - 1) * size"))
-    cut = F.array_join(F.slice(F.split(F.btrim("row.text", F.lit(SPACES)), GAP), F.lit(1), words.cast("int")), " ")
+    """``docs`` as the mix takes them: left out, repeated, or cut to the words
+    taken where the mix takes them in part. A column ``n_chars`` follows the
+    text."""
+    mixed = mix_sources(docs, weights, seed).where("taken > 0")
+    # A run that passes the end of a document goes on at its start, as a text of its own.
+    times = F.explode(F.expr("sequence(0L, cast(ceil((first + taken) / size) as long) - 1)"))
+    rows = mixed.select("row", "size", "taken", "first", times.alias("k"))
+    start = F.expr("greatest(first - k * size, 0L)")
+    words = F.expr("least(size, first + taken - k * size)") - start
+    parts = F.split(F.btrim("row.text", F.lit(SPACES)), GAP)
+    cut = F.array_join(F.slice(parts, (start + 1).cast("int"), words.cast("int")), " ")
     text = F.when(words < F.col("size"), cut).otherwise(F.col("row.text"))
     rows = rows.select("row", text.alias("text"))
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}

@@ -147,6 +147,19 @@ def test_small_sources_get_their_target_in_a_large_corpus(spark, monkeypatch):
         assert abs(own["taken"].sum() - own["target"].iloc[0]) <= 1
 
 
+def test_cut_texts_are_the_words_that_the_mix_chose(spark):
+    texts = {i: [f"{i}.{k}" for k in range(150)] for i in range(240)}
+    docs = spark.createDataFrame([(i, " ".join(t), f"s{i % 4}") for i, t in texts.items()], "doc_id long, text string, source string")
+    expected, inner = [], 0
+    for r in mixing.mix_sources(docs).select("row.doc_id", "taken", "first").collect():
+        run = (texts[r.doc_id] * 5)[r.first : r.first + r.taken]
+        cuts = [0, *range(150 - r.first, r.taken, 150), r.taken]
+        expected += [" ".join(run[a:b]) for a, b in zip(cuts, cuts[1:]) if a < b]
+        inner += r.first > 0
+    assert inner
+    assert sorted(r.text for r in mixing.take_mix(docs).collect()) == sorted(expected)
+
+
 def test_highest_quotients_take_the_seats():
     votes = np.array([53.0, 24.0, 23.0])
     for seats in range(1, 40):
