@@ -11,7 +11,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telesight.llm import copies, lines, mixing, neighbours, packing, passages, privacy, quality, simhash, tokens
+from telesight.llm import (
+    centroids,
+    copies,
+    divergence,
+    language_model,
+    lines,
+    mixing,
+    neighbours,
+    packing,
+    passages,
+    privacy,
+    quality,
+    simhash,
+    tokens,
+)
 from telesight.llm.text import GAP, word_count
 from telesight.sources.store import temporary_folder
 
@@ -96,3 +110,20 @@ def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
     path = temporary_folder(spark, "tokens")
     tokens.write_tokens(_table(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), path)
     return tokens.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language are apart in their choice of words,
+    and the terms that each uses more than its language."""
+    return divergence.source_divergence(_table(spark, root, "documents"))
+
+
+def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is under a model learned from most of them."""
+    return language_model.score_documents(_table(spark, root, "documents"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector with its cluster, of 16 found in 3 rounds."""
+    found = centroids.cluster_vectors(_table(spark, root, "embeddings"))
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
