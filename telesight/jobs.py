@@ -21,6 +21,7 @@ from telesight.operators import identity as ID
 from telesight.operators import intervals as IV
 from telesight.operators import sketches as SK
 from telesight.plans import audit as A
+from telesight.plans import history as H
 from telesight.plans import insights as X
 from telesight.plans import leads as PL
 from telesight.plans import propensity as P
@@ -545,3 +546,17 @@ def consolidate_duplicate_leads(spark: SparkSession, root: str) -> DataFrame:
 
 def reassign_leads(spark: SparkSession, root: str) -> DataFrame:
     return PL.reassign_leads(_tables(spark, root))
+
+
+# Reports over past days -----------------------------------------------------------
+
+
+def rep_scorecard_history(spark: SparkSession, root: str) -> DataFrame:
+    snapshots = [read_table(spark, root, f"{n}_snapshots") for n in ("lead", "order", "followup")]
+    return H.rep_scorecard_history(_tables(spark, root), *snapshots)
+
+
+def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    t, cfg = _with_config(spark, root)
+    snapshots = [read_table(spark, root, f"{n}_snapshots") for n in ("lead", "order", "collection")]
+    return H.forecast_backtest(t, cfg, *snapshots)

@@ -651,9 +651,7 @@ def threshold_alerts(t: Tables, cfg: Config, as_of: dt.date = DEFAULT_AS_OF) ->
     ).select(F.col("source").alias("entity"), ((F.col("cur") - F.col("prev")) / F.col("prev")).alias("v")).filter(
         F.col("prev") > 0
     )
-    fc = forecast_components(t, cfg, as_of).withColumn(
-        "forecast", weighted_forecast(F.when(F.col("manipulated"), F.lit(-0.10)).otherwise(F.lit(0.0)))
-    )
+    fc = forecast_components(t, cfg, as_of)
     under = fc.select(F.lit("company").alias("entity"), ratio(F.col("target") - F.col("forecast"), F.col("target")).alias("v"))
     coll = t.collections.agg(
         ratio(F.coalesce(F.sum("amount_collected"), F.lit(0)), F.sum("amount_due")).alias("v")
@@ -827,7 +825,7 @@ SCENARIOS = (("cvr_rising", 0.05), ("cvr_falling", -0.05), ("manipulation", -0.1
 
 def forecast_scenarios(t: Tables, cfg: Config, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """The month-end forecast under four conversion scenarios."""
-    c = forecast_components(t, cfg, as_of)
+    c = forecast_components(t, cfg, as_of).drop("adjustment", "forecast")
     sc = F.explode(F.array(*[F.struct(F.lit(n).alias("scenario"), F.lit(a).alias("adjustment")) for n, a in SCENARIOS]))
     rows = c.select("*", sc.alias("s")).select("*", "s.scenario", "s.adjustment")
     fc = weighted_forecast(F.col("adjustment"))

@@ -258,10 +258,16 @@ def rep_score_columns(a: DataFrame) -> DataFrame:
 def rep_scorecard(t: Tables, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Per active rep: coverage, conversion, chase, revenue, manipulation
     score, weighted score and status."""
-    a = rep_score_columns(rep_activity(t, as_of).filter(F.col("status") == "Active"))
-    tl = t.team_leaders.select(F.col("tl_id").alias("team_leader_id"), F.col("name").alias("tl_name"))
+    return scorecard_rows(rep_activity(t, as_of).filter(F.col("status") == "Active"), t.team_leaders)
+
+
+def scorecard_rows(activity: DataFrame, team_leaders: DataFrame, *more: str) -> DataFrame:
+    """The scorecard of each row of activity counts, behind the columns ``more``."""
+    a = rep_score_columns(activity)
+    tl = team_leaders.select(F.col("tl_id").alias("team_leader_id"), F.col("name").alias("tl_name"))
     a = a.join(tl, "team_leader_id", "left")
     return a.select(
+        *more,
         "bd_id",
         "name",
         F.coalesce(F.col("tl_name"), F.lit("—")).alias("tl"),
@@ -547,7 +553,7 @@ def leakage_summary(t: Tables, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
         *[F.col(c).cast("bigint") for c, _ in names],
         *[price(c).alias(v) for c, v in names],
         total.alias("total_leakage"),
-        F.when(F.col("cvr_raw") == 0, F.lit(LEAKAGE_FALLBACK_CVR * 100))
+        F.when(F.col("cvr_raw") == 0, F.lit(round(LEAKAGE_FALLBACK_CVR * 100, 2)))
         .otherwise(round_ratio(F.col("orders"), F.greatest(F.lit(1), F.col("reached")), 2, 100))
         .alias("real_cvr_used"),
         F.lit(TICKET).cast("bigint").alias("avg_ticket"),
@@ -611,18 +617,29 @@ def forecast_components(t: Tables, cfg: Config, as_of: dt.date = DEFAULT_AS_OF)
         .agg(count_if(is_zero_second()).alias("z"), F.count(F.lit(1)).alias("n"))
         .agg(count_if(F.col("z") * 10 > F.col("n") * 6).alias("flagged_groups"))
     )
+    return forecast_terms(one_row(trend, orders, leads, coll, flagged).withColumn("remaining_days", F.lit(remaining)), cfg)
+
+
+def forecast_terms(inputs: DataFrame, cfg: Config) -> DataFrame:
+    """The terms of the forecast beside its inputs: days remaining, mean daily
+    revenue, recent sales and leads, open leads, receivables and flagged reps."""
     cvr_raw = F.col("recent_sales").cast("double") / F.greatest(F.lit(1), F.col("recent_leads")).cast("double")
-    return one_row(trend, orders, leads, coll, flagged).select(
-        F.lit(remaining).cast("int").alias("remaining_days"),
-        (F.col("avg_daily") * F.lit(float(remaining))).alias("run_rate"),
-        F.when(cvr_raw == 0, F.lit(FORECAST_FALLBACK_CVR)).otherwise(cvr_raw).alias("rolling_cvr"),
-        F.col("open_leads"),
-        money("emi_due").alias("emi_due"),
-        money("revenue").alias("revenue"),
-        F.lit(cfg.historical_collection_rate).alias("collection_rate"),
-        F.lit(cfg.revenue_target_mtd).alias("target"),
-        (F.col("flagged_groups") > 0).alias("manipulated"),
-    ).withColumn("pipeline", F.col("open_leads") * F.col("rolling_cvr") * F.lit(float(TICKET)))
+    return inputs.withColumns(
+        {
+            "remaining_days": F.col("remaining_days").cast("int"),
+            "run_rate": F.col("avg_daily") * F.col("remaining_days").cast("double"),
+            "rolling_cvr": F.when(cvr_raw == 0, F.lit(FORECAST_FALLBACK_CVR)).otherwise(cvr_raw),
+            "emi_due": money("emi_due"),
+            "collection_rate": F.lit(cfg.historical_collection_rate),
+            "target": F.lit(cfg.revenue_target_mtd),
+            "manipulated": F.col("flagged_groups") > 0,
+        }
+    ).withColumns(
+        {
+            "pipeline": F.col("open_leads") * F.col("rolling_cvr") * F.lit(float(TICKET)),
+            "adjustment": F.when(F.col("manipulated"), F.lit(-0.10)).otherwise(F.lit(0.0)),
+        }
+    ).withColumn("forecast", weighted_forecast(F.col("adjustment")))
 
 
 def weighted_forecast(adjustment: F.Column) -> F.Column:
@@ -634,8 +651,6 @@ def weighted_forecast(adjustment: F.Column) -> F.Column:
 def revenue_forecast(t: Tables, cfg: Config, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Month-end revenue forecast from run rate, pipeline and receivables."""
     c = forecast_components(t, cfg, as_of)
-    adj = F.when(F.col("manipulated"), F.lit(-0.10)).otherwise(F.lit(0.0))
-    c = c.withColumn("adjustment", adj).withColumn("forecast", weighted_forecast(F.col("adjustment")))
     remaining = F.col("remaining_days")
     return c.select(
         "remaining_days",

@@ -59,6 +59,11 @@ SCHEMAS: dict[str, T.StructType] = {
         ("call_id", S), ("opening", D), ("discovery", D), ("pitch", D), ("objections", D),
         ("closing", D), ("crm_accuracy", D), ("scored_at", TS),
     ),
+    "lead_snapshots": _schema(("snapshot_date", DT), ("lead_id", S), ("assigned_bd_id", S), ("assigned_date", TS), ("status", S)),
+    "order_snapshots": _schema(
+        ("snapshot_date", DT), ("order_id", S), ("lead_id", S), ("bd_id", S), ("net_amount", MONEY), ("sale_date", TS), ("status", S),
+    ),
+    "followup_snapshots": _schema(("snapshot_date", DT), ("followup_id", S), ("bd_id", S), ("status", S)),
     "collection_snapshots": _schema(
         ("snapshot_date", DT), ("collection_id", S), ("amount_due", MONEY), ("amount_collected", MONEY), ("due_date", DT), ("status", S),
     ),
