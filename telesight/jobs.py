@@ -496,7 +496,7 @@ def approx_call_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def dedupe_call_log(spark: SparkSession, root: str) -> DataFrame:
     """One row per call, stored as a calls snapshot partitioned by call day."""
     t = _tables(spark, root)
-    return _publish_one(spark, "calls", t.unique_calls)
+    return _publish_one(spark, "calls", t.whole_calls)
 
 
 def audit_constraints(spark: SparkSession, root: str) -> DataFrame:

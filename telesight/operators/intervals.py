@@ -61,29 +61,20 @@ def match_followups(
     matched, Missed once the span after the schedule has passed, else Pending.
     """
     span = span_hours * HOUR_US
+    bucket = lambda t: F.floor(t / F.lit(span)).cast("bigint")
+    near_buckets = lambda b: F.explode(F.array(b - 1, b, b + 1)).alias("_b")
     fu = followups.select("followup_id", "lead_id", "scheduled_date")
+    at = micros("scheduled_date")
+    f = fu.filter(F.col("lead_id").isNotNull()).select("*", at.alias("_t"), F.lit(1).alias("_kind"), bucket(at).alias("_b"))
     calls = unique_calls.filter(is_connected() & F.col("lead_id").isNotNull()).select(
-        "lead_id", "call_id", "call_timestamp"
+        "lead_id", "call_id", "call_timestamp", micros("call_timestamp").alias("_t"), F.lit(0).alias("_kind")
     )
-    # Follow-ups in their own bucket; calls copied to the buckets before and after.
-    f = fu.filter(F.col("lead_id").isNotNull()).select(
-        "lead_id",
-        micros("scheduled_date").alias("_t"),
-        F.lit(1).alias("_kind"),
-        "followup_id",
-        F.lit(None).cast("string").alias("call_id"),
-        F.lit(None).cast("timestamp_ntz").alias("call_timestamp"),
-    ).withColumn("_b", F.floor(F.col("_t") / F.lit(span)).cast("bigint"))
-    cb = calls.select(
-        "lead_id",
-        micros("call_timestamp").alias("_t"),
-        F.lit(0).alias("_kind"),
-        F.lit(None).cast("string").alias("followup_id"),
-        "call_id",
-        "call_timestamp",
-    ).withColumn("_b0", F.floor(F.col("_t") / F.lit(span)).cast("bigint"))
-    cb = cb.select("*", F.explode(F.array(F.col("_b0") - 1, F.col("_b0"), F.col("_b0") + 1)).alias("_b")).drop("_b0")
-    rows = f.unionByName(cb)
+    # Only calls to a lead around the time of its follow-ups are copied to the
+    # buckets before and after their own.
+    asked = f.select("lead_id", near_buckets(F.col("_b"))).distinct()
+    cb = calls.withColumn("_b", bucket(F.col("_t"))).join(asked, ["lead_id", "_b"], "left_semi")
+    cb = cb.withColumnRenamed("_b", "_own").select("*", near_buckets(F.col("_own"))).drop("_own")
+    rows = f.unionByName(cb, allowMissingColumns=True)
     call = F.when(F.col("_kind") == 0, F.struct(F.col("_t").alias("t"), "call_id", "call_timestamp"))
     keys = ["lead_id", "_b"]
     before = (
@@ -106,8 +97,7 @@ def match_followups(
     prev_ok = F.col("_prev").isNotNull() & (d_prev <= span)
     next_ok = F.col("_next").isNotNull() & (d_next <= span)
     pick = F.when(prev_ok & (~next_ok | (d_prev <= d_next)), F.col("_prev")).when(next_ok, F.col("_next"))
-    matched = near.select("followup_id", pick.alias("_m"))
-    out = fu.join(matched, "followup_id", "left")
+    out = near.select(*fu.columns, pick.alias("_m")).unionByName(fu.filter("lead_id is null"), allowMissingColumns=True)
     gap = (F.col("_m.t") - micros("scheduled_date")) / F.lit(float(HOUR_US))
     deadline = F.timestamp_add("HOUR", F.lit(span_hours), F.col("scheduled_date"))
     status = (

@@ -120,7 +120,7 @@ def dashboard_reports(t: Tables, cfg: Config, as_of: dt.date = DEFAULT_AS_OF) ->
 def dashboard_snapshot(store: SnapshotStore, t: Tables, cfg: Config, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Compute every report, publish each as its own table in one snapshot,
     and return (report, row_count) read from the stored tables."""
-    calls = materialize(store.spark, t.unique_calls, "calls")  # which nearly every report reads
+    calls = materialize(store.spark, t.whole_calls, "calls")  # which nearly every report reads
     reports = dashboard_reports(t.with_tables(calls=calls, calls_are_unique=True), cfg, as_of)
     store.publish(reports)
     spark = store.spark

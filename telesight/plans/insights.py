@@ -118,7 +118,7 @@ def scope_tables(
     leads = cut_rep(t.leads.filter(_between_days("assigned_date", start, as_of)), "assigned_bd_id")
     if source is not None:
         leads = leads.filter(F.col("source") == source)
-    calls = cut_source(cut_rep(t.unique_calls.filter(_between_days("call_timestamp", start, as_of)), "bd_id"))
+    calls = cut_source(cut_rep(t.whole_calls.filter(_between_days("call_timestamp", start, as_of)), "bd_id"))
     orders = cut_source(cut_rep(t.sale_orders.filter(_between_days("sale_date", start, as_of)), "bd_id"))
     fus = cut_source(cut_rep(t.followups.filter(_between_days("scheduled_date", start, as_of)), "bd_id"))
     order_keys = cut_source(cut_rep(t.sale_orders.select("order_id", "bd_id", "lead_id"), "bd_id"))
@@ -180,7 +180,7 @@ def campaign_performance(t: Tables) -> DataFrame:
     """Per campaign: spend, leads, cost per lead, conversion and revenue,
     each campaign's spend and leads counted once."""
     orders = t.sale_orders.filter(F.col("lead_id").isNotNull()).groupBy("lead_id").agg(
-        F.sum("net_amount").alias("net")
+        F.count(F.lit(1)).alias("orders"), F.sum("net_amount").alias("net")
     )
     per_campaign = (
         t.leads.filter(F.col("campaign_id").isNotNull())
@@ -189,7 +189,7 @@ def campaign_performance(t: Tables) -> DataFrame:
         .groupBy("campaign_id")
         .agg(
             F.count(F.lit(1)).alias("leads"),
-            count_if(F.col("net").isNotNull()).alias("converted"),
+            count_if(F.col("orders") > 0).alias("converted"),
             F.coalesce(F.sum("net"), F.lit(0)).alias("revenue"),
         )
     )
@@ -485,7 +485,7 @@ def crm_discipline(t: Tables, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     assigned leads without a CRM update for a week."""
     lag = (micros("crm_log_time") - micros("call_timestamp")) / F.lit(HOUR_US)
     logged = F.col("crm_logged") == 1
-    calls = t.unique_calls.filter(F.col("bd_id").isNotNull()).groupBy("bd_id").agg(
+    calls = t.unique_calls_with("crm_logged", "crm_log_time").filter(F.col("bd_id").isNotNull()).groupBy("bd_id").agg(
         F.count(F.lit(1)).alias("n"),
         count_if(logged).alias("logged"),
         F.avg(F.when(logged & F.col("crm_log_time").isNotNull(), lag)).alias("mean_lag"),

@@ -39,7 +39,7 @@ def consolidate_duplicate_leads(store: SnapshotStore, t: Tables) -> DataFrame:
         return rows.join(lead_map, "lead_id", "left").select(*[owner if c == "lead_id" else c for c in rows.columns])
 
     publish_tables(store, {
-        "leads": merged.select(*t.leads.columns), "calls": moved(t.unique_calls), "followups": moved(t.followups),
+        "leads": merged.select(*t.leads.columns), "calls": moved(t.whole_calls), "followups": moved(t.followups),
         "sale_orders": moved(t.sale_orders), "lead_map": lead_map,
     })
     revenue = F.sum(F.when(F.col("status") == "Confirmed", F.col("net_amount")))

@@ -99,7 +99,12 @@ class Config:
 
 def read_config(sheet: DataFrame) -> Config:
     """Merge the sheet with the defaults and read the typed values (one tiny row)."""
-    row = config_values(load_settings(sheet)).first()
+    return stored_config(load_settings(sheet))
+
+
+def stored_config(settings: DataFrame) -> Config:
+    """The typed values of merged settings."""
+    row = config_values(settings).first()
     return Config(
         revenue_target_mtd=float(row["revenue_target_mtd"]),
         month_days=int(row["month_days"]),

@@ -82,6 +82,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "settings": _schema(("key", S), ("value", S), ("line_no", I)),
 }
 
+CALL_FACTS = ("call_id", "lead_id", "bd_id", "call_timestamp", "duration_seconds")
+
 CORE_TABLES = (
     "team_leaders", "bds", "campaigns", "settings_sheet", "leads", "calls", "sale_orders",
     "collections", "followups", "call_scores",
@@ -97,8 +99,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 class Tables:
     """The bundle of stored tables a report reads.
 
-    ``calls`` is the raw, at-least-once call log; ``unique_calls`` is the
-    same log with one row per call_id, which every count uses.
+    ``calls`` is the raw, at-least-once call log; ``unique_calls`` has one
+    row per call_id with the columns that counts use, ``whole_calls`` all columns.
     """
 
     team_leaders: DataFrame
@@ -115,11 +117,20 @@ class Tables:
 
     @property
     def unique_calls(self) -> DataFrame:
+        return self.unique_calls_with()
+
+    @property
+    def whole_calls(self) -> DataFrame:
+        return self.unique_calls_with(*self.calls.columns)
+
+    def unique_calls_with(self, *more: str) -> DataFrame:
+        """One row per call, with the columns that counts use and ``more``."""
         if self.calls_are_unique:
             return self.calls
         # Repeated calls are exact copies. Unlike a choice of one row per id, distinct lets
-        # Spark push later filters down to the scan, and it hashes rather than sorts.
-        return self.calls.distinct()
+        # Spark push later filters down to the scan, and it hashes rather than sorts. It
+        # shuffles every column it is given, such as long recording links.
+        return self.calls.select(*[c for c in self.calls.columns if c in (*CALL_FACTS, *more)]).distinct()
 
     def with_tables(self, **changes) -> "Tables":
         return replace(self, **changes)

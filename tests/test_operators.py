@@ -16,6 +16,8 @@ from telesight.operators import sketches as SK
 from telesight.operators.derived import rep_daily_calls
 from telesight.operators.sequence import dense_sequence
 from telesight.plans.loads import txn_batch
+from telesight.plans.insights import campaign_performance
+from telesight.plans.reports import leakage_summary
 from telesight.sources import feeds
 from telesight.sources.settings import config_values, load_settings
 from telesight.sources.tables import SCHEMAS, load_tables
@@ -86,6 +88,30 @@ def test_match_followups_window_edges(spark):
     assert out["f4"].matched_call_id is None
 
 
+def test_match_followups_keeps_repeated_rows(spark):
+    row = ("f1", "l1", "b1", T0, None, None, "Pending")
+    fu = spark.createDataFrame([row] * 3 + [("f2", None, "b1", T0, None, None, "Pending")] * 2, SCHEMAS["followups"])
+    out = IV.match_followups(fu, calls_df(spark, [call("a", "l1", "b9", T0, 60)]), T0).collect()
+    assert sorted((r.followup_id, r.matched_call_id) for r in out if r.lead_id) == [("f1", "a")] * 3
+    assert len(out) == 5
+
+
+def test_campaign_counts_leads_whose_order_has_no_amount(spark, sf001):
+    t = load_tables(spark, sf001)
+    row = {f: None for f in t.leads.columns} | {"lead_id": "l1", "campaign_id": "c1"}
+    order = {f: None for f in t.sale_orders.columns} | {"order_id": "o1", "lead_id": "l1", "status": "On Hold"}
+    campaign = {f: None for f in t.campaigns.columns} | {"campaign_id": "c1", "source": "Google"}
+    made = lambda name, r: spark.createDataFrame([tuple(r.values())], SCHEMAS[name])
+    t = t.with_tables(leads=made("leads", row), sale_orders=made("sale_orders", order), campaigns=made("campaigns", campaign))
+    assert campaign_performance(t).first()["converted"] == 1
+
+
+def test_fallback_rate_of_the_leakage_report_is_rounded(spark, sf001):
+    t = load_tables(spark, sf001)
+    row = leakage_summary(t.with_tables(sale_orders=t.sale_orders.limit(0))).first()
+    assert row["real_cvr_used"] == 11.2
+
+
 def test_match_followups_matches_brute_force(spark, sf001):
     t = load_tables(spark, sf001)
     as_of = dt.datetime(2026, 6, 11, 23, 59, 59)
