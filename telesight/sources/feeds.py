@@ -45,21 +45,19 @@ class FeedRead:
     quarantine: DataFrame
 
 
-def _value(x: F.Column, kind: F.Column, keep_raw: bool) -> F.Column:
-    """Text of one JSON value given the value and its JSON type name."""
-    text = F.variant_get(x, "$", "string")
+def _value(x: F.Column, kind: F.Column, text: F.Column, keep_raw: bool) -> F.Column:
+    """Text of one JSON value given the value, its JSON type name and its plain text."""
     # A number written with an exponent, such as 1E-5, becomes plain decimals.
     plain = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"\.?0+$", "")
-    text = F.when(kind == "DOUBLE", F.coalesce(plain, text)).otherwise(text)
     if keep_raw:
-        return F.when(kind != "VOID", text)
+        return F.when(kind == "DOUBLE", F.coalesce(plain, text)).when(kind != "VOID", text)
     nested = kind.startswith("OBJECT") | kind.startswith("ARRAY")
     return (
         F.when(kind == "STRING", F.when(text != "", text))
         .when(kind == "BOOLEAN", F.when(text == "true", text))
         .when(kind == "VOID", F.lit(None).cast("string"))
         .when(nested, F.to_json(x))
-        .otherwise(F.when(F.try_variant_get(x, "$", "double") != 0, text))
+        .when(F.try_variant_get(x, "$", "double") != 0, F.when(kind == "DOUBLE", F.coalesce(plain, text)).otherwise(text))
     )
 
 
@@ -77,8 +75,8 @@ def parse_feed(feed: DataFrame, fields: tuple[str, ...], raw_fields: tuple[str,
     string column per field and a ``reason``, null unless the payload is no
     JSON object.
 
-    The payload is parsed once; each field is extracted once, its JSON type
-    named once, and only then turned into text, so no expression repeats.
+    The payload is parsed once. Values are converted as elements of one array,
+    so that the code for one field serves all of them.
     """
     v = F.try_parse_json("payload")
     is_object = F.col("payload").rlike(r"^[ \t\n\r]*\{")
@@ -86,20 +84,15 @@ def parse_feed(feed: DataFrame, fields: tuple[str, ...], raw_fields: tuple[str,
     parsed = spread_for_parsing(feed).select(*keys, "payload", v.alias("_v"))
     reason = F.when(F.col("_v").isNull(), "invalid_json").when(~is_object, "not_an_object")
     parsed = parsed.select(*keys, reason.alias("reason"), F.when(is_object, F.col("_v")).alias("_v"))
-    head = [*keys, "reason"]
-    xs = parsed.select(*head, *[F.variant_get("_v", f"$['{f}']", "variant").alias(f"_x{i}") for i, f in enumerate(fields)])
-    kinds = xs.select(
-        *head,
-        *[F.col(f"_x{i}") for i in range(len(fields))],
-        *[F.schema_of_variant(f"_x{i}").alias(f"_k{i}") for i in range(len(fields))],
-    )
-    return kinds.select(
-        *head,
-        *[
-            F.when(F.col(f"_x{i}").isNotNull(), _value(F.col(f"_x{i}"), F.col(f"_k{i}"), f in raw_fields)).alias(f)
-            for i, f in enumerate(fields)
-        ],
-    )
+
+    def values(names: list[str], keep_raw: bool) -> F.Column:
+        found = F.array(*[F.variant_get("_v", f"$['{f}']", "variant") for f in names])
+        typed = F.transform(found, lambda x: F.struct(x.alias("x"), F.schema_of_variant(x).alias("kind"), F.variant_get(x, "$", "string").alias("text")))
+        return F.transform(typed, lambda t: F.when(t["x"].isNotNull(), _value(t["x"], t["kind"], t["text"], keep_raw)))
+
+    names = {True: [f for f in fields if f in raw_fields], False: [f for f in fields if f not in raw_fields]}
+    found = parsed.select(*keys, "reason", *[values(own, raw).alias(f"_{raw}") for raw, own in names.items() if own])
+    return found.select(*keys, "reason", *[F.col(f"_{f in raw_fields}")[names[f in raw_fields].index(f)].alias(f) for f in fields])
 
 
 def set_aside(parsed: DataFrame) -> DataFrame:
