@@ -19,8 +19,10 @@ from telesight.operators.derived import lead_aging as derive_lead_aging
 from telesight.operators.derived import rep_daily_calls as derive_rep_daily_calls
 from telesight.operators import identity as ID
 from telesight.operators import intervals as IV
+from telesight.operators import sessions as SE
 from telesight.operators import sketches as SK
 from telesight.plans import audit as A
+from telesight.plans import causes as C
 from telesight.plans import history as H
 from telesight.plans import insights as X
 from telesight.plans import leads as PL
@@ -560,3 +562,22 @@ def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
     t, cfg = _with_config(spark, root)
     snapshots = [read_table(spark, root, f"{n}_snapshots") for n in ("lead", "order", "collection")]
     return H.forecast_backtest(t, cfg, *snapshots)
+
+
+# Causes and credit ------------------------------------------------------------------
+
+
+def kpi_change_causes(spark: SparkSession, root: str) -> DataFrame:
+    return C.kpi_change_causes(_tables(spark, root))
+
+
+def cohort_final_conversion(spark: SparkSession, root: str) -> DataFrame:
+    return C.cohort_final_conversion(_tables(spark, root))
+
+
+def shared_revenue_credit(spark: SparkSession, root: str) -> DataFrame:
+    return C.shared_revenue_credit(_tables(spark, root))
+
+
+def calling_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return SE.calling_sessions(_tables(spark, root).unique_calls)
