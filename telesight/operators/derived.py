@@ -64,19 +64,24 @@ def connected_day_mask(unique_calls: DataFrame, as_of: dt.date) -> DataFrame:
     """
     start = as_of - dt.timedelta(days=DAYWISE_DAYS - 1)
     end = as_of + dt.timedelta(days=1)
-    offset = F.datediff(lit_date(as_of), F.to_date("call_timestamp"))
-    return (
+    return day_mask(
         unique_calls.filter(
             (F.col("call_timestamp") >= F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz"))
             & (F.col("call_timestamp") < F.lit(dt.datetime.combine(end, dt.time())).cast("timestamp_ntz"))
             & is_connected()
             & F.col("lead_id").isNotNull()
-        )
-        .groupBy("lead_id")
-        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1), offset.cast("int"))).alias("mask"))
+        ).select("lead_id", F.to_date("call_timestamp").alias("day")),
+        as_of,
     )
 
 
+def day_mask(contacts: DataFrame, as_of: dt.date) -> DataFrame:
+    """Per lead: the days (lead_id, day) of the last 15 as bits, 0 for as_of."""
+    offset = F.datediff(lit_date(as_of), "day")
+    bit = F.call_function("shiftleft", F.lit(1), offset.cast("int"))
+    return contacts.groupBy("lead_id").agg(F.bit_or(bit).alias("mask"))
+
+
 def flags_from_mask(mask: F.Column) -> F.Column:
     """15 characters, '0' where the mask bit is set (contacted), else '1'."""
     m = F.coalesce(mask, F.lit(0))
@@ -90,7 +95,11 @@ def flags_from_mask(mask: F.Column) -> F.Column:
 def lead_aging(leads: DataFrame, unique_calls: DataFrame, as_of: dt.date) -> DataFrame:
     """Per open lead: days since its last call, its age bucket and a 15-day
     map of days without a connected call (character 0 is as_of)."""
-    mask = connected_day_mask(unique_calls, as_of)
+    return aging_rows(leads, connected_day_mask(unique_calls, as_of), as_of)
+
+
+def aging_rows(leads: DataFrame, mask: DataFrame, as_of: dt.date) -> DataFrame:
+    """The ageing table from leads and the day masks of their contacts."""
     return (
         aged_open_leads(leads, as_of)
         .join(mask, "lead_id", "left")

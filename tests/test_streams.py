@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from telesight.operators.derived import rep_daily_calls
+from telesight.operators.derived import lead_aging, rep_daily_calls
+from telesight.operators.sessions import calling_sessions, day_sessions, joined
 from telesight.sources.store import SnapshotStore
 from telesight.sources.tables import load_tables, read_table
+from telesight.streaming import aging
 from telesight.streaming import calls as SC
 from telesight.streaming import ingest as SI
 from telesight.plans import loads as L
@@ -47,6 +50,34 @@ def test_daily_call_stream_equals_batch_after_restart(spark, sf001):
     assert rows(store.read("d"), keys) == rows(rep_daily_calls(load_tables(spark, sf001).unique_calls), keys)
 
 
+def test_sessions_of_late_calls_are_joined(spark, sf001):
+    """Every other call lands first, so that later ones join sessions."""
+    run = tempfile.mkdtemp(prefix="stream-test-", dir=spark.conf.get("spark.checkpoint.dir"))
+    calls, store = read_table(spark, sf001, "calls"), SnapshotStore(spark, os.path.join(run, "store"))
+    for k in (0, 1):
+        calls.filter(F.crc32(F.col("call_id").cast("binary")) % 2 == k).write.parquet(os.path.join(run, "land", f"part-{k}"))
+        stream = SC.call_stream(spark, os.path.join(run, "land"))
+        SC.start_counts_stream(stream, day_sessions, "session_start", store, "s", os.path.join(run, "ck")).awaitTermination()
+    keys = ["bd_id", "session_start"]
+    assert rows(joined(store.read("s")), keys) == rows(calling_sessions(load_tables(spark, sf001).unique_calls), keys)
+
+
+def test_ageing_at_the_end_of_each_day(spark, sf001):
+    """Equals the batch table over the calls read so far, late ones included."""
+    run = tempfile.mkdtemp(prefix="stream-test-", dir=spark.conf.get("spark.checkpoint.dir"))
+    t, store, land_in = load_tables(spark, sf001), SnapshotStore(spark, os.path.join(run, "store")), os.path.join(run, "land")
+    day = dt.date(2026, 6, 9)
+    assert rows(aging.close_day(store, t.leads, day), ["lead_id"]) == rows(lead_aging(t.leads, t.calls.limit(0), day), ["lead_id"])
+    for k in range(3):
+        t.calls.filter(F.crc32(F.col("call_id").cast("binary")) % 3 == k).write.parquet(os.path.join(land_in, f"part-{k}"))
+        aging.start_contact_stream(SC.call_stream(spark, land_in), store, os.path.join(run, "ck")).awaitTermination()
+        so_far = spark.read.schema(t.calls.schema).parquet(os.path.join(land_in, "*"))
+        now = day + dt.timedelta(days=k)
+        assert rows(aging.close_day(store, t.leads, now), ["lead_id"]) == rows(lead_aging(t.leads, so_far, now), ["lead_id"])
+    aging.note_contacts(store, so_far)  # a batch that is applied again
+    assert rows(aging.close_day(store, t.leads, now), ["lead_id"]) == rows(lead_aging(t.leads, so_far, now), ["lead_id"])
+
+
 def test_zero_second_alert_stream_equals_batch(spark, sf001):
     run = tempfile.mkdtemp(prefix="stream-test-", dir=spark.conf.get("spark.checkpoint.dir"))
     landing = os.path.join(run, "land")
