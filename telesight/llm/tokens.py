@@ -28,7 +28,6 @@ from telesight.llm.text import pieces
 
 END_ID = 2
 BREAK = np.uint32(2**32 - 1)  # stands for the id at a document's end while its block is compressed
-NO_PAIR = np.uint64(2**64 - 1)
 MIN_COUNT = 16  # a pair is replaced if it occurs so often in its block
 BLOCK_BYTES = 4 << 20  # of text
 KNOWN_PARTS = 1_500_000  # parts of texts of which a process remembers the ids
@@ -45,41 +44,57 @@ BLOCK_SCHEMA = (
 def compress(ids: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
     """The first new symbol, the rules (pairs, a row each) and the shortened
     sequence, in which no pair occurs MIN_COUNT times, overlaps left out. BREAK
-    is in no pair, so it keeps documents apart."""
+    is in no pair, so it keeps documents apart.
+
+    Every frequent pair is replaced in the round that finds it, and the others
+    only become rarer. So later rounds look at pairs with a new symbol alone.
+    """
     first = symbol = int(ids[ids != BREAK].max(initial=END_ID)) + 1
     rules = []
-    slot = lambda p: ((p * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(46)).astype(np.int64)
-    while True:
-        pairs = (ids[:-1].astype(np.uint64) << np.uint64(32)) | ids[1:]
-        breaks = np.flatnonzero(ids == BREAK)
-        pairs[breaks[breaks < len(pairs)]] = pairs[breaks[breaks > 0] - 1] = NO_PAIR
+    at = np.arange(len(ids) - 1, dtype=np.int32)  # where pairs begin that may be frequent
+    slot = lambda p: ((p * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(46)).astype(np.int32)
+    while len(at):
+        left, right = ids[at], ids[at + 1]
+        apart = (left != BREAK) & (right != BREAK)
         # Of overlapping pairs of the same id every second one counts.
-        same = np.flatnonzero(ids[:-1] == ids[1:])
-        run = np.diff(same, prepend=-2) > 1
-        begin = np.maximum.accumulate(np.where(run, same, 0))
-        pairs[same[(same - begin) % 2 == 1]] = NO_PAIR
+        same = np.flatnonzero(left == right)
+        run = np.diff(at[same], prepend=-2) > 1
+        begin = np.maximum.accumulate(np.where(run, at[same], 0))
+        apart[same[(at[same] - begin) % 2 == 1]] = False
+        at, pairs = at[apart], (left[apart].astype(np.uint64) << np.uint64(32)) | right[apart]
         slots = slot(pairs)
-        ordered = np.sort(pairs[(np.bincount(slots, minlength=1 << 18) >= MIN_COUNT)[slots]])
-        ordered = ordered[: np.searchsorted(ordered, NO_PAIR)]
-        starts = np.flatnonzero(np.diff(ordered, prepend=NO_PAIR))
-        often = np.diff(np.append(starts, len(ordered))) >= MIN_COUNT
-        chosen = ordered[starts[often]]
+        maybe = (np.bincount(slots, minlength=1 << 18) >= MIN_COUNT)[slots]
+        at, pairs, slots = at[maybe], pairs[maybe], slots[maybe]
+        ordered = np.sort(pairs)
+        starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)])
+        chosen = ordered[starts[np.diff(np.append(starts, len(ordered))) >= MIN_COUNT]]
         if not len(chosen):
             break
-        table = np.zeros(1 << 18, np.int64)
-        table[slot(chosen)] = np.arange(len(chosen))  # pairs that lose their slot may come up in a later round
-        rule = table[slots]
-        found = np.flatnonzero(chosen[rule] == pairs)
+        rule, table = np.full(len(pairs), -1, np.int32), np.zeros(1 << 18, np.int32)
+        waiting, unknown = np.arange(len(chosen), dtype=np.int32), np.arange(len(pairs), dtype=np.int32)
+        while len(waiting):  # pairs that share a slot take turns
+            table[slot(chosen[waiting])] = waiting
+            which = table[slots[unknown]]
+            right = chosen[which] == pairs[unknown]
+            rule[unknown[right]] = which[right]
+            waiting = waiting[table[slot(chosen[waiting])] != waiting]
+            unknown = unknown[~right]
+        at, rule = at[rule >= 0], rule[rule >= 0]
         # Of overlapping pairs every second one is replaced.
-        run = np.diff(found, prepend=-2) > 1
-        begin = np.maximum.accumulate(np.where(run, found, 0))
-        found = found[(found - begin) % 2 == 0]
-        used = np.bincount(rule[found], minlength=len(chosen)) > 0
-        ids[found] = symbol + (np.cumsum(used) - 1)[rule[found]]
+        run = np.diff(at, prepend=-2) > 1
+        begin = np.maximum.accumulate(np.where(run, at, 0))
+        taken = (at - begin) % 2 == 0
+        at, rule = at[taken], rule[taken]
+        used = np.bincount(rule, minlength=len(chosen)) > 0
+        ids[at] = symbol + (np.cumsum(used) - 1)[rule]
         chosen = chosen[used]
         keep = np.ones(len(ids), bool)
-        keep[found + 1] = False
+        keep[at + 1] = False
         ids = ids[keep]
+        at = at - np.arange(len(at), dtype=np.int32)  # where the new symbols are now
+        near = np.zeros(len(ids) + 1, bool)
+        near[at] = near[at - 1] = True
+        at = np.flatnonzero(near[: max(0, len(ids) - 1)]).astype(np.int32)
         rules.append(np.stack([chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32))
         symbol += len(chosen)
     return first, np.concatenate(rules) if rules else np.zeros((0, 2), np.uint32), ids
@@ -151,7 +166,7 @@ class WordEncoder:
         texts = pc.replace_substring_regex(pc.fill_null(texts, ""), "([A-Za-z])([.,])", r"\1 \2")
         lists = pc.ascii_split_whitespace(texts)
         coded = lists.flatten().dictionary_encode()
-        parts = coded.dictionary.to_pylist()
+        parts = coded.dictionary.to_numpy(zero_copy_only=False).tolist()  # several times faster than to_pylist
         new = [p for p in parts if p not in self._known]
         if len(self._known) + len(new) > KNOWN_PARTS:
             self._forget()
