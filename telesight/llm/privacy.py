@@ -4,11 +4,13 @@ Addresses, card and phone numbers of the usual forms are found by patterns and
 checks and are always reported. Beyond them, loose patterns propose overlapping
 spans: mistyped card numbers, phone numbers without a country code, keys and
 tokens. Boosted trees judge these by their format and context, and a threshold
-that is set on a held-out part of the training sample selects among them.
+for each kind, set on a held-out part of the examples, selects among them.
 
 There are no labels to learn from. Spans that the strict patterns confirm, and
-values assigned in quotes, serve as examples of private data; numbers with too
-few digits to identify anyone as counter-examples. Others are left out.
+values assigned in quotes, serve as examples of private data, as do confirmed
+numbers without their country code or with one digit mistyped. Counter-examples
+are numbers with too few digits to identify anyone, and made-up dates, amounts,
+book numbers, digests and paths. Other proposals are left out.
 """
 
 from __future__ import annotations
@@ -39,12 +41,12 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _ANY = re.compile(r"[0-9@]")
 
 _PROPOSED = (
-    ("email", re.compile(r"(?<![^\s@])[^\s@]{1,64}@[^\s@]{3,255}")),
+    ("email", re.compile(r"(?<![^\s@])[^\s@]+@[^\s@]{3,}")),
     ("ip", re.compile(r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9])")),
     ("card", re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9]){11,18}(?![0-9])")),
     ("phone", re.compile(r"(?<![0-9])\(?[0-9][0-9 ().-]{5,20}[0-9](?![0-9])")),
     ("phone", re.compile(r"(?<![0-9A-Za-z])[0-9]+(?:\.[0-9]+)?(?![0-9A-Za-z])")),
-    ("secret", re.compile(r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]{0,64}[0-9])[A-Za-z0-9_+/-]{16,512}(?![A-Za-z0-9_+/-])")),
+    ("secret", re.compile(r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*[0-9])(?=[0-9_+/-]*[A-Za-z])[A-Za-z0-9_+/-]{16,}")),
 )
 _ASSIGNED = re.compile(r"[\w-]\s?[=:]\s?[\"']$")
 
@@ -89,11 +91,13 @@ def describe(text: str, span: tuple[int, int, int]) -> list[float]:
     start, kind, end = span
     own, before, after = text[start:end], text[max(0, start - 6) : start], text[end : end + 1]
     digits = sum(c.isdigit() for c in own)
-    runs = [len(r) for r in re.findall(r"[0-9]+", own)]
+    numbers = re.findall(r"[0-9]+", own)
+    runs = [len(r) for r in numbers]
     return [
         kind, len(own), digits, digits / len(own), sum(c.isalpha() for c in own) / len(own), len(runs), max(runs, default=0),
         own.count("."), own.count("@"), len(set(own)) / len(own), before[-1:] == "+", bool(_ASSIGNED.search(before)),
-        before[-1:].isalnum(), after.isalnum(),
+        before[-1:].isalnum(), after.isalnum(), own.count("-"), own.count(" "), own.count("("), own.count("/"), sum(c.isupper() for c in own) / len(own),
+        12 <= digits <= 19 and _luhn("".join(numbers)),
     ]
 
 
@@ -107,12 +111,50 @@ def example_label(text: str, span: tuple[int, int, int], strict: list[tuple[int,
     return 0.0 if sum(map(str.isdigit, text[start:end])) < 7 and "@" not in text[start:end] else None
 
 
+def altered(text: str, span: tuple[int, int, int]) -> tuple[str, tuple[int, int, int]] | None:
+    """A confirmed phone number without its country code, or a card number with
+    its last digit mistyped, in place of the span."""
+    start, kind, end = span
+    own = text[start:end]
+    if KINDS[kind] == "phone":
+        new = re.sub(r"^\+[0-9]{1,3}[ .-]?", "", own)
+        if len(new) == len(own) or len(re.findall("[0-9]+", new)) < 2:
+            return None
+    elif KINDS[kind] == "card" and re.search("[ -]", own):
+        new = own[:-1] + str((int(own[-1]) + 1) % 10)
+    else:
+        return None
+    before = text[max(0, start - 6) : start]
+    return before + new + text[end : end + 1], (len(before), kind, len(before) + len(new))
+
+
+def counter_examples(n: int = 150) -> list[list[float]]:
+    """Made-up dates, amounts, book numbers, failed card numbers, digests and
+    paths that look like private data, as the model sees them."""
+    rng = np.random.default_rng(7)
+    number = lambda size: "".join(map(str, rng.integers(0, 10, size)))
+    word = lambda: "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), rng.integers(3, 10)))
+    day = lambda: f"{rng.integers(1900, 2100)}-{rng.integers(1, 13):02}-{rng.integers(1, 29):02}"
+    forms = [
+        day, lambda: f"{day()} {rng.integers(0, 24):02}", lambda: day().replace("-", "."), lambda: f"{rng.integers(1800, 2100)}-{rng.integers(1800, 2100)}",
+        lambda: str(rng.integers(1, 10)) + number(rng.integers(6, 12)), lambda: str(rng.integers(1, 10)) + number(rng.integers(12, 18)),
+        lambda: f"97{rng.integers(8, 10)}" + number(10), lambda: f"97{rng.integers(8, 10)}-{number(1)}-{number(4)}-{number(4)}-{number(1)}",
+        lambda: rng.bytes(rng.choice([16, 20, 32])).hex(), lambda: "/".join([word(), word(), day()[:4], word()]), lambda: "-".join([word(), word(), word(), number(2)]),
+    ]
+    out = []
+    for form in forms:
+        for _ in range(n):
+            text = f"{word()} {form()}{rng.choice([' ', '.', ','])}"
+            out += [[0.0, *map(float, describe(text, span))] for span in proposed_spans(text)]
+    return out
+
+
 @dataclass
 class SpanModel:
     base: float = 0.0
     edges: list[np.ndarray] = field(default_factory=list)
     trees: list = field(default_factory=list)
-    threshold: float = 2.0  # nothing is selected
+    thresholds: np.ndarray = field(default_factory=lambda: np.full(len(KINDS), 2.0))  # of each kind; 2 selects nothing
 
     def score(self, values: np.ndarray) -> np.ndarray:
         bins = to_bins(values, self.edges)
@@ -132,10 +174,13 @@ def fit(values: np.ndarray, labels: np.ndarray) -> SpanModel:
         model.trees.append(grow(bins, labels[~kept] - p, p * (1 - p), range(values.shape[1]), depth=3))
         total = total + RATE * value(model.trees[-1], bins)
     scores = model.score(values[kept])
-    order = np.argsort(-scores, kind="stable")
-    precise = np.cumsum(labels[kept][order]) / np.arange(1, len(order) + 1) >= PRECISION
-    if precise.any():
-        model.threshold = max(0.5, float(scores[order][np.flatnonzero(precise)[-1]]))
+    for kind in range(len(KINDS)):
+        own = values[kept][:, 0] == kind
+        order = np.argsort(-scores[own], kind="stable")
+        precise = np.cumsum(labels[kept][own][order]) / np.arange(1, len(order) + 1) >= PRECISION
+        if precise.any():  # half-way to the first example that would be one too many
+            last, ranked = np.flatnonzero(precise)[-1], np.append(scores[own][order], 0.0)
+            model.thresholds[kind] = max(0.5, (ranked[last] + ranked[last + 1]) / 2)
     return model
 
 
@@ -154,13 +199,17 @@ def train(docs: DataFrame) -> SpanModel:
                 for span in proposed_spans(t)[:SAMPLE_SPANS]:
                     if (label := example_label(t, span, strict)) is not None:
                         rows.append([label, *map(float, describe(t, span))])
+                rows += [[1.0, *map(float, describe(*new))] for span in strict[:SAMPLE_SPANS] if (new := altered(t, span))]
             out.append(rows)
         return pd.Series(out)
 
     rows = docs.select("doc_id", "text").join(F.broadcast(sample.distinct()), "doc_id").select("doc_id", examples("text").alias("rows"))
     rows = rows.where(F.size("rows") > 0).toPandas().sort_values("doc_id")
     table = np.array([[*map(float, r)] for own in rows["rows"] for r in own], float)
-    return fit(table[:, 1:], table[:, 0]) if len(table) else SpanModel()
+    if not len(table):
+        return SpanModel()
+    table = np.concatenate([table, counter_examples()])
+    return fit(table[:, 1:], table[:, 0])
 
 
 def all_spans(text: str | None, model: SpanModel) -> list[tuple[str, int, int, bool]]:
@@ -169,7 +218,7 @@ def all_spans(text: str | None, model: SpanModel) -> list[tuple[str, int, int, b
         return []
     strict = strict_spans(text)
     found = [(a, k, b, True) for a, k, b in strict]
-    proposed = proposed_spans(text) if model.threshold <= 1 else []
+    proposed = [s for s in proposed_spans(text) if model.thresholds[s[1]] <= 1]
     if proposed:
         scores = model.score(np.array([describe(text, s) for s in proposed], float))
         taken = np.zeros(len(text), bool)
@@ -177,7 +226,7 @@ def all_spans(text: str | None, model: SpanModel) -> list[tuple[str, int, int, b
             taken[a:b] = True
         for j in np.lexsort(([a - b for a, _, b in proposed], -np.round(scores, 6))):  # best first, then longest
             a, k, b = proposed[j]
-            if scores[j] >= model.threshold and not taken[a:b].any():
+            if scores[j] >= model.thresholds[k] and not taken[a:b].any():
                 taken[a:b] = True
                 found.append((a, k, b, False))
     return [(KINDS[k], a, b, s) for a, k, b, s in sorted(found)]

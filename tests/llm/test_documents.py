@@ -242,6 +242,20 @@ def test_strict_private_spans_match_their_patterns():
     assert [text[a:b] for a, _, b in privacy.strict_spans(text)] == ["+1 (564) 555-4526", "1.2.3.4", "4111 1111 1111 1111"]
 
 
+def test_private_spans_beyond_the_patterns(spark, sf01):
+    """Made-up numbers and keys. What only looks private is left alone."""
+    model = privacy.train(spark.read.parquet(f"{sf01}/documents.parquet"))
+    kinds = lambda text: [(kind, text[a:b]) for kind, a, b, _ in privacy.all_spans(text, model)]
+    harmless = [
+        "on 2024-01-15 12 people came", "a population 1402112000 strong", "see ISBN 9783161484100 or 978-3-1614-8410-0.", "between 1914-1918 and",
+        "sum e3b0c44298fc1c149afbf4c8996fb92427ae41e4649b934ca495991b7852b855 ok", "at example.org/articles/history/2019/overview now",
+    ]
+    assert [kinds(text) for text in harmless] == [[]] * len(harmless)
+    key = "".join(np.random.default_rng(1).choice(list("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"), 1600))
+    assert kinds(f'private_key = "{key}"') == [("secret", key)]
+    assert kinds(f'api_key = "{"x" * 80}{key[:20]}7"') == [("secret", f"{'x' * 80}{key[:20]}7")]
+
+
 @pytest.mark.parametrize("n", [0, 1])
 def test_tables_without_rows_or_with_one_null_row(spark, n, tmp_path):
     docs = spark.createDataFrame([(None,) * 6] * n, SCHEMA)
