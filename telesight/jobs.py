@@ -20,6 +20,7 @@ from telesight.operators.derived import rep_daily_calls as derive_rep_daily_call
 from telesight.operators import identity as ID
 from telesight.operators import intervals as IV
 from telesight.operators import sessions as SE
+from telesight.operators import similar as SI
 from telesight.operators import sketches as SK
 from telesight.plans import audit as A
 from telesight.plans import causes as C
@@ -550,6 +551,15 @@ def reassign_leads(spark: SparkSession, root: str) -> DataFrame:
     return PL.reassign_leads(_tables(spark, root))
 
 
+def dispatch_leads(spark: SparkSession, root: str) -> DataFrame:
+    return PL.dispatch_leads(_tables(spark, root))
+
+
+def misspelt_duplicate_leads(spark: SparkSession, root: str) -> DataFrame:
+    prepare(spark)
+    return SI.misspelt_duplicates(read_table(spark, root, "leads"))
+
+
 # Reports over past days -----------------------------------------------------------
 
 

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import itertools
 import tempfile
 from collections import Counter
 
+import numpy as np
+import pytest
+
 from telesight.functions.exprs import is_open_status
 from telesight.operators.identity import contact_identity_clusters
 from telesight.plans.insights import lead_allocation
-from telesight.plans.leads import consolidate_duplicate_leads, reassign_leads
+from telesight.operators.similar import misspelt_duplicates
+from telesight.plans.leads import best_quotas, consolidate_duplicate_leads, dispatch_leads, reassign_leads
 from telesight.sources.store import SnapshotStore
 from telesight.sources.tables import load_tables
 
@@ -43,3 +48,49 @@ def test_reassigned_leads_match_the_allocation(spark, sf001):
     assert Counter(m.to_bd_id for m in moves.values()) == Counter(
         {k: r.recommended - r.current for k, r in plan.items() if r.recommended > r.current}
     )
+
+
+def test_best_quotas_have_the_greatest_fit():
+    rng = np.random.default_rng(4)
+    for _ in range(150):
+        sources, reps = rng.integers(1, 4), rng.integers(1, 4)
+        fit = rng.integers(0, 6, (sources, reps)) / 5
+        supply, room = rng.integers(0, 4, sources), rng.integers(0, 4, reps)
+        quota = best_quotas(fit, supply, room)
+        placed = min(supply.sum(), room.sum())
+        assert quota.sum() == placed and (quota >= 0).all() and (quota.sum(axis=0) <= room).all() and (quota.sum(axis=1) <= supply).all()
+        if supply.sum() <= room.sum():
+            leads, places = np.repeat(np.arange(sources), supply), np.repeat(np.arange(reps), room)
+            most = max(sum(fit[i, j] for i, j in zip(leads, chosen)) for chosen in set(itertools.permutations(places.tolist(), len(leads)))) if len(places) < 8 else None
+            assert most is None or np.isclose((quota * fit).sum(), most)
+
+
+def test_free_leads_get_reps_with_room(spark, sf001):
+    t = load_tables(spark, sf001)
+    plan = {r.bd_id: r for r in lead_allocation(t).collect()}
+    free = {r.lead_id: r for r in t.leads.filter(is_open_status()).collect() if r.assigned_bd_id not in plan}
+    found = dispatch_leads(t).collect()
+    assert free and len(found) == len(free) and {r.lead_id for r in found} == set(free)
+    for rep, n in Counter(r.bd_id for r in found).items():
+        assert n <= plan[rep].recommended - plan[rep].current
+    closed = t.leads.filter("status in ('Converted', 'Lost')").collect()
+    share = sum(r.status == "Converted" for r in closed) / len(closed)
+    for r in found[:20]:
+        own = [c.status == "Converted" for c in closed if c.source == free[r.lead_id].source and c.assigned_bd_id == r.bd_id]
+        assert np.isclose(r.fit, (sum(own) + 10 * share) / (len(own) + 10))
+
+
+@pytest.mark.parametrize("threshold", [0.7, 0.45])
+def test_misspelt_duplicates_match_a_comparison_of_all(spark, sf001, threshold):
+    leads = load_tables(spark, sf001).leads
+    made = [("x1", "Ann Lee", "ann.lee@example.org"), ("x2", " ann LEE", "ann.lee@example.org\t"), ("x3", "Anne Lee", "ann.lee@example.org"), ("x4", "Ann", None), ("x5", " ", "a@b.c")]
+    leads = leads.select("lead_id", "name", "email").unionByName(spark.createDataFrame(made, "lead_id string, name string, email string"))
+    texts = {r.lead_id: f"{r.name.strip().lower()} {r.email.strip().lower()}" for r in leads.collect() if (r.name or "").strip() and (r.email or "").strip()}
+    pieces = {i: {t[k : k + 3] for k in range(len(t) - 2)} for i, t in texts.items()}
+    expected = set()
+    for (i, a), (j, b) in itertools.combinations(sorted(pieces.items()), 2):
+        if (share := len(a & b) / len(a | b)) >= threshold:
+            expected.add((i, j, share))
+    found = misspelt_duplicates(leads, threshold).collect()
+    assert len(found) == len(expected) and set(map(tuple, found)) == expected
+    assert ("x1", "x2", 1.0) in expected and any(i == "x1" and j == "x3" for i, j, _ in expected)
