@@ -29,7 +29,7 @@ from telesight.sources.store import materialize
 
 TERM = re.compile(rb"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")  # runs of letters; every byte of a non-ASCII character counts as one
 SHARES = 1_000_000_000
-BLOCK_ENTRIES = 500_000  # (term, source) entries in a block, about
+BLOCK_ENTRIES = 50_000  # (term, source) entries in a block, about
 LOOKED_UP = 2_000_000  # entries that one group's terms find at a time, about
 GROUP = ["lang", "source"]
 
