@@ -67,15 +67,22 @@ def pack(items: DataFrame, capacity: int = 4096, source_limit: int = 8, seed: in
     pieces; all but its last fill sequences of their own. Returned per piece:
     bin_id, slot (order in the bin), doc_id, first_word, n_words and source. A
     document without words gets one row with a null bin. Rows that repeat an id
-    are placed like different documents, and so are null ids.
+    are placed like different documents, and so are null ids. Of documents with
+    equally many words, those with smaller ids are placed first.
     """
     shards = F.ceil(items.select(F.count(F.lit(1)) / SHARD_ROWS).scalar())
     size = F.coalesce("size", F.lit(0)).cast("long")
     rows = items.select(
-        F.pmod(F.xxhash64(F.lit(seed), "doc_id", "size", "cluster"), shards).alias("shard"),
         "doc_id", size.alias("size"), F.col("source").cast("string").alias("source"), F.xxhash64("cluster").alias("code"),
         F.col("cluster").isNotNull().alias("grouped"),
     )
+    # Equal rows are counted and numbered anew, so that they spread over the shards however many there are.
+    alike = rows.columns
+    rows = rows.groupBy(alike).agg(F.count(F.lit(1)).alias("n"))
+    rows = rows.select(*alike, "n", F.explode(F.expr(f"sequence(0L, n - 1, {SHARD_ROWS}L)")).alias("from"))
+    number = F.explode(F.expr(f"sequence(from, least(n, from + {SHARD_ROWS}) - 1)"))
+    rows = rows.select(*alike, number.alias("number"))
+    rows = rows.select(F.pmod(F.xxhash64(F.lit(seed), "doc_id", "size", "code", "number"), shards).alias("shard"), *alike)
 
     def pack_shard(key: tuple, shard: pd.DataFrame) -> pd.DataFrame:
         shard = shard.sort_values(["size", "doc_id", "code"], ascending=[False, True, True], ignore_index=True)
