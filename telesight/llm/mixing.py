@@ -1,13 +1,14 @@
 """Mixing of sources to target weights.
 
-A source gets its target to the word: blocks of BLOCK_WORDS words and a last,
-shorter one. Targets are rounded to words by the Sainte-Lague method: the next
-word goes to the source with the highest quotient of its target by 2k + 1, k
-being the words it has. A source is cut into shards of bounded size, which share
-its words by the same method, and each shard takes its blocks from a random
-order of its documents, going round from a random block on. So all but the
-documents at the two ends of what a shard takes are taken whole, and none much
-more often than the others.
+Words are allocated in blocks of BLOCK_WORDS. A source is cut into shards of
+bounded size. Its blocks go to them by the Sainte-Lague method: the next block
+goes to the shard with the highest quotient of its words by 2k + 1, k being the
+blocks it has. A shorter last block brings the source to its target. Targets are
+whole words, rounded by the same method.
+
+Each shard then takes its blocks from a random order of its documents, going
+round from a random block on. So all but the documents at the two ends of what a
+shard takes are taken whole, and none much more often than the others.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 from telesight.llm.text import GAP, SPACES, packed, word_count
 
 REPEATS = 3  # a document is taken at most so often
-SHARD_WORDS = 20_000_000  # about 100 MB of text, so the table of shards is a millionth of the corpus and is broadcast
+SHARD_WORDS = 20_000_000  # about 100 MB of text
+SHARD_ROWS = 4096
 BLOCK_WORDS = 2048
 
 
@@ -55,6 +57,19 @@ def sainte_lague(votes: np.ndarray, seats: int, most: np.ndarray) -> np.ndarray:
     return have
 
 
+def shard_quotas(words: np.ndarray, quota: int) -> np.ndarray:
+    """``quota`` words of a source dealt to its shards of ``words`` words: whole
+    blocks by highest quotients, none above REPEATS times a shard. What is less
+    than a block, or fits no shard as a whole one, goes to the next quotients."""
+    most = REPEATS * words
+    blocks = sainte_lague(words.astype(float), quota // BLOCK_WORDS, most // BLOCK_WORDS)
+    taken = blocks * BLOCK_WORDS
+    following = np.argsort(-words / (2 * blocks + 1), kind="stable")
+    room = (most - taken)[following]
+    taken[following] += np.clip(quota - taken.sum() - (np.cumsum(room) - room), 0, room)
+    return taken
+
+
 def mix_sources(docs: DataFrame, weights=lambda rank: rank % 3 + 1, seed: int = 7) -> DataFrame:
     """Every row as a struct ``row`` with its ``size`` in words, its source's
     ``source_size`` and ``target``, and ``taken``, the words that the mix takes of it.
@@ -63,39 +78,40 @@ def mix_sources(docs: DataFrame, weights=lambda rank: rank % 3 + 1, seed: int =
     ``weights`` maps the rank of a source, by code points with null last, to its
     weight. The mix has as many words as the corpus, unless the sources are too
     small. Rows that repeat an id are taken alike or not; equal runs agree. The
-    table of sources, a row each, passes through the driver.
+    table of sources, a row each, passes through the driver, and the table of a
+    source's shards, a row for up to SHARD_ROWS documents, through one task.
     """
     spark = docs.sparkSession
     rows = packed(docs).select("row", "row.doc_id", "row.source", word_count(F.col("row.text")).alias("size"))
-    sums = rows.groupBy("source").agg(F.sum("size").alias("source_size")).orderBy(F.col("source").asc_nulls_last()).toPandas()
+    sums = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n"))
+    sums = sums.orderBy(F.col("source").asc_nulls_last()).toPandas()
     sizes = sums["source_size"].to_numpy(np.int64)
     sums["target"] = capped_targets(sizes, np.array([weights(k) for k in range(len(sums))], float))
-    sums["n_shards"] = -(-sizes // SHARD_WORDS) + (sizes == 0)
+    sums["n"] = np.maximum(-(-sizes // SHARD_WORDS), -(-sums["n"] // SHARD_ROWS))
     sums["quota"] = sainte_lague(sums["target"].to_numpy(), int(round(sums["target"].sum())), REPEATS * sizes)
     known = spark.createDataFrame(
-        [tuple(None if pd.isna(v) else v for v in r) for r in sums.itertuples(index=False, name=None)],
-        "source string, source_size long, target double, n_shards long, source_quota long",
+        [(k, *(None if pd.isna(v) else v for v in r)) for k, r in enumerate(sums.itertuples(index=False, name=None))],
+        "source_rank int, source string, source_size long, n_shards long, target double, source_quota long",
     )
 
-    dealt = rows.join(F.broadcast(known), rows["source"].eqNullSafe(known["source"])).drop(known["source"])
-    dealt = dealt.withColumn("order", F.xxhash64(F.lit(seed), "doc_id", "size"))
+    dealt = rows.join(F.broadcast(known), rows["source"].eqNullSafe(known["source"])).drop("source")
+    # The text tells rows without an id apart.
+    dealt = dealt.withColumn("order", F.xxhash64(F.lit(seed), "doc_id", "row.text"))
     dealt = dealt.withColumn("shard", F.pmod(F.xxhash64(F.lit(seed + 1), "order"), "n_shards"))
 
     def share(shards: pd.DataFrame) -> pd.DataFrame:
         shards = shards.sort_values("shard", ignore_index=True)
-        words = shards["words"].to_numpy(np.int64)
-        shards["quota"] = sainte_lague(words.astype(float), int(shards["source_quota"][0]), REPEATS * words)
-        return shards[["source", "shard", "words", "quota"]]
+        shards["quota"] = shard_quotas(shards["words"].to_numpy(np.int64), int(shards["source_quota"][0]))
+        return shards[["source_rank", "shard", "words", "quota"]]
 
-    shards = dealt.groupBy("source", "shard").agg(F.sum("size").alias("words"), F.first("source_quota").alias("source_quota"))
-    shards = shards.groupBy("source").applyInPandas(share, "source string, shard long, words long, quota long")
-    shards = F.broadcast(shards.select(F.col("source").alias("of"), F.col("shard").alias("part"), "words", "quota"))
+    keys = ["source_rank", "shard"]
+    shards = dealt.groupBy(keys).agg(F.sum("size").alias("words"), F.first("source_quota").alias("source_quota"))
+    shards = shards.groupBy("source_rank").applyInPandas(share, "source_rank int, shard long, words long, quota long")
 
-    line = Window.partitionBy("source", "shard").orderBy("order", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    placed = dealt.withColumn("stop", F.sum("size").over(line))
-    placed = placed.join(shards, F.col("source").eqNullSafe(F.col("of")) & (F.col("shard") == F.col("part")))
+    line = Window.partitionBy(keys).orderBy("order", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    placed = dealt.withColumn("stop", F.sum("size").over(line)).join(shards, keys)
     # The quota goes whole times round the shard; the rest is an arc of it, from a random block on.
-    begin = F.pmod(F.xxhash64(F.lit(seed + 2), "source", "shard"), F.greatest("words", F.lit(1)))
+    begin = F.pmod(F.xxhash64(F.lit(seed + 2), *keys), F.greatest("words", F.lit(1)))
     begin = begin - begin % F.lit(BLOCK_WORDS)
     arc = F.expr("quota % greatest(words, 1L)")
     inside = lambda a, b: F.greatest(F.lit(0), F.least("stop", b) - F.greatest(F.col("stop") - F.col("size"), a))

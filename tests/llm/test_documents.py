@@ -169,6 +169,68 @@ def test_highest_quotients_take_the_seats():
         assert mixing.sainte_lague(votes, seats, np.full(3, 1000)).tolist() == have.tolist()
 
 
+def test_whole_blocks_go_to_the_shards_with_the_highest_quotients(monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK_WORDS", 10)
+    words = np.array([530, 240, 237, 4])
+    for quota in (0, 7, 10, 1004, 1500, 3030, 3033):
+        blocks, most = np.zeros(4, int), 3 * words // 10
+        for _ in range(min(quota // 10, most.sum())):
+            blocks[np.argmax(np.where(blocks < most, words / (2 * blocks + 1), -1))] += 1
+        found = mixing.shard_quotas(words, quota)
+        assert found.sum() == quota and (found <= 3 * words).all()
+        rest = found - 10 * blocks
+        assert (rest >= 0).all() and rest.sum() == quota - 10 * blocks.sum()
+
+
+def test_shards_of_a_mix_are_bounded_in_rows(spark, monkeypatch):
+    """A source of short and empty texts, half of them without an id, is cut like one of long texts."""
+    monkeypatch.setattr(mixing, "SHARD_ROWS", 100)
+    monkeypatch.setattr(mixing, "BLOCK_WORDS", 16)
+    docs = [(i if i % 2 else None, f"w{i} " * (i % 4), "hot" if i % 3 else "cold") for i in range(3000)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string, source string")
+    most, shard_quotas = spark.sparkContext.accumulator(0), mixing.shard_quotas
+
+    def counted(words, quota):
+        most.add(len(words))
+        return shard_quotas(words, quota)
+
+    monkeypatch.setattr(mixing, "shard_quotas", counted)
+    found = mixing.mix_sources(docs).selectExpr("row.source", "size", "target", "taken").toPandas()
+    assert len(found) == 3000 and most.value >= 30
+    assert (found["taken"] <= 3 * found["size"]).all()
+    for _, own in found.groupby("source"):
+        assert abs(own["taken"].sum() - own["target"].iloc[0]) <= 1
+
+
+def test_equal_rows_are_packed_in_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_ROWS", 50)
+    items = spark.range(3000).selectExpr("cast(null as long) doc_id", "7L size", "'s' source", "cast(null as long) cluster")
+    found = packing.pack(items, 100, 100).toPandas()
+    assert len(found) == 3000 and found["n_words"].sum() == 21000
+    assert found.groupby("bin_id").size().max() == 14
+    assert (found.groupby(found["bin_id"] // 2**32).size() < 100).all()
+
+
+def test_best_fit_takes_the_tightest_compatible_bin():
+    """Against a plain search of all bins."""
+    rng = random.Random(9)
+    for _ in range(50):
+        items = sorted(((rng.randint(1, 60), rng.randint(-1, 5), rng.randint(0, 2)) for _ in range(80)), reverse=True)
+        bins, expected = [], []
+        for size, cluster, source in items:
+            fits = [
+                (100 - sum(n for n, _, _ in b), k) for k, b in enumerate(bins)
+                if sum(n for n, _, _ in b) + size <= 100 and sum(s == source for _, _, s in b) < 3
+                and (cluster < 0 or all(c != cluster for _, c, _ in b))
+            ]
+            k = min(fits)[1] if fits else len(bins)
+            if k == len(bins):
+                bins.append([])
+            expected.append((k, len(bins[k])))
+            bins[k].append((size, cluster, source))
+        assert packing.best_fit(*zip(*items), 100, 3) == expected
+
+
 def test_packing_places_every_word_once_and_keeps_copies_apart(spark):
     rng = random.Random(5)
     items = [(i, rng.choice([0, 5, 40, 90, 250]), f"s{i % 4 and 1}", i // 3 if i % 2 else None) for i in range(400)]
