@@ -3,7 +3,8 @@
 A load is a handful of lazy plans (parse, normalise, one merge per table)
 followed by one publish: every merged table is written as a new snapshot
 version and only then made current, so a failed load leaves the last good
-snapshot in place. The merged tables are read back from their snapshot,
+snapshot in place. Of calls and orders, which grow without end, only the days
+and months that a feed touches are merged and written. The merged tables are read back from their snapshot,
 which also cuts the lineage before the derived-table refresh.
 """
 
@@ -22,7 +23,7 @@ from telesight.operators import merge as M
 from telesight.operators import normalize as N
 from telesight.operators.derived import lead_aging, rep_daily_calls
 from telesight.sources.feeds import parse_crm_feed, parse_txn_feed, set_aside
-from telesight.sources.store import SnapshotStore
+from telesight.sources.store import SnapshotStore, part_name
 from telesight.sources.tables import Tables
 
 STORED = ("team_leaders", "bds", "leads", "calls", "sale_orders", "followups", "collections")
@@ -60,14 +61,31 @@ def _with_partition_columns(name: str, df: DataFrame) -> DataFrame:
     return df
 
 
-def publish_tables(store: SnapshotStore, tables: dict[str, DataFrame]) -> None:
+def touched_parts(store: SnapshotStore, t: Tables, name: str, key: str, batch: DataFrame) -> tuple[Tables, dict[str, list[str]]]:
+    """``t`` with only those partitions of a stored table that merging ``batch``
+    can change, and their names: the ones that its keys are stored in and the
+    ones that its own rows belong to. A table not yet stored is returned whole,
+    without names.
+
+    The names, one for each day or month touched, pass through the driver."""
+    if not store.has(name):
+        return t, {}
+    (column,) = PARTITIONS[name]
+    stored = _with_partition_columns(name, getattr(t, name)).join(batch.select(key), key, "left_semi")
+    values = stored.select(column).union(_with_partition_columns(name, batch).select(column)).distinct().collect()
+    parts = [part_name(column, r[0]) for r in values]
+    return t.with_tables(**{name: store.read(name, parts)}), {name: parts}
+
+
+def publish_tables(store: SnapshotStore, tables: dict[str, DataFrame], parts: dict[str, list[str]] | None = None) -> None:
+    """Publish tables in their stored layout; of those in ``parts``, the named partitions."""
     laid_out = {}
     for n, df in tables.items():
         df = _with_partition_columns(n, df)
         if n in RANGE_KEYS:
             df = df.repartitionByRange(*RANGE_KEYS[n])
         laid_out[n] = df
-    store.publish(laid_out, {n: PARTITIONS[n] for n in tables if n in PARTITIONS})
+    store.publish(laid_out, {n: PARTITIONS[n] for n in tables if n in PARTITIONS}, parts)
 
 
 # ---------------------------------------------------------------------------
@@ -258,7 +276,8 @@ def load_crm(
     with the same ``load_id`` is logged once."""
     t = current_tables(store, base)
     b = crm_batch(feed, ingest_ts, store.stage)
-    publish_tables(store, merged_crm_tables(t, b))
+    touched, parts = touched_parts(store, t, "calls", "call_id", b.calls)
+    publish_tables(store, merged_crm_tables(touched, b), parts)
     _log_load(store, "crm", b.quarantine, crm_stats(feed, t, b, ingest_ts), load_id)
     t2 = current_tables(store, base)
     if as_of is not None:
@@ -277,7 +296,8 @@ def load_txn(
     """Merge a payment feed into the store's current tables and publish them."""
     t = current_tables(store, base)
     b = txn_batch(feed, ingest_ts, store.stage)
-    publish_tables(store, merged_txn_tables(t, b, ingest_ts))
+    touched, parts = touched_parts(store, t, "sale_orders", "order_id", b.sales)
+    publish_tables(store, merged_txn_tables(touched, b, ingest_ts), parts)
     _log_load(store, "txn", b.quarantine, txn_stats(feed, t, b, ingest_ts), load_id)
     t2 = current_tables(store, base)
     if as_of is not None:

@@ -41,6 +41,36 @@ def test_crm_load_twice_and_in_two_batches_equals_one_load(spark, sf001):
         assert a == rows(split.read(name), key), name
 
 
+def test_a_load_writes_only_the_days_and_months_it_touches(spark, sf001):
+    """A call that moves to another day leaves its old one, and a day that loses its last call goes."""
+    base = load_tables(spark, sf001)
+    crm, txn = read_table(spark, sf001, "crm_feed"), read_table(spark, sf001, "txn_feed")
+    s = store(spark, "touched")
+    L.load_crm(s, base, crm, as_of=None)
+    L.load_txn(s, base, txn, as_of=None)
+    before, orders = s.current()["calls"], rows(s.read("sale_orders"), "order_id")
+    calls = s.read("calls")
+    expected = {r.call_id: r.call_timestamp for r in calls.select("call_id", "call_timestamp").collect()}
+    batch = L.crm_batch(crm.limit(3)).calls
+    moved = dt.datetime(2031, 1, 1, 9)
+    batch = batch.withColumn("call_timestamp", F.lit(moved).cast("timestamp_ntz"))
+    changed = {r.call_id for r in batch.select("call_id").collect()}
+    days = {expected[c].date() for c in changed} | {moved.date()}
+
+    t, parts = L.touched_parts(s, L.current_tables(s, base), "calls", "call_id", batch)
+    assert set(parts["calls"]) == {f"call_day={day}" for day in days}
+    L.publish_tables(s, {"calls": L.M.merge_calls(t.calls, batch)}, parts)
+    after = s.current()["calls"]
+    assert None in before and {p for p, path in after.items() if not path.startswith(before[None])} <= set(parts["calls"])
+    found = {r.call_id: r.call_timestamp for r in s.read("calls").select("call_id", "call_timestamp").collect()}
+    assert found == expected | {c: moved for c in changed} and s.read("calls").count() == len(expected)
+
+    L.load_txn(s, base, txn.limit(2), as_of=None)
+    months = [p for p in s.current()["sale_orders"].values() if p]
+    assert len({os.path.dirname(p) for p in months}) == 2
+    assert len(rows(s.read("sale_orders"), "order_id")) == len(orders)
+
+
 def test_txn_load_is_idempotent(spark, sf001):
     base = load_tables(spark, sf001)
     feed = read_table(spark, sf001, "txn_feed")
