@@ -7,11 +7,13 @@ import tempfile
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from telesight.functions.exprs import is_open_status
 from telesight.operators.identity import contact_identity_clusters
 from telesight.plans.insights import lead_allocation
+from telesight.operators import similar
 from telesight.operators.similar import misspelt_duplicates
 from telesight.plans.leads import best_quotas, consolidate_duplicate_leads, dispatch_leads, reassign_leads
 from telesight.sources.store import SnapshotStore
@@ -94,3 +96,20 @@ def test_misspelt_duplicates_match_a_comparison_of_all(spark, sf001, threshold):
     found = misspelt_duplicates(leads, threshold).collect()
     assert len(found) == len(expected) and set(map(tuple, found)) == expected
     assert ("x1", "x2", 1.0) in expected and any(i == "x1" and j == "x3" for i, j, _ in expected)
+
+
+def test_texts_of_a_frequent_piece_meet_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similar, "BLOCK", 4)
+    names = [f"{first}{last}" for first in ("anna", "anne", "hanna") for last in (" miller", " millers", " muller", " smith")]
+    pieces = {n: {n[i : i + 3] for i in range(len(n) - 2)} for n in names}
+    share = {(a, b): len(pieces[a] & pieces[b]) / len(pieces[a] | pieces[b]) for a in names for b in names if a < b}
+    found = similar.similar_texts(spark.createDataFrame([(n,) for n in names], "text string"), 0.5).collect()
+    assert {(r["a"], r["b"]): r["similarity"] for r in found} == {p: s for p, s in share.items() if s >= 0.5}
+
+
+def test_texts_that_share_a_rare_piece_only_are_told_apart_by_their_bitmaps():
+    size, bits = 10, [[0, 0b1111111111], [0, 0b1111111111]]  # the second text has ten other pieces
+    rows = pd.DataFrame({"text": ["a", "b"], "size": size, "at": 0, "block": 0, "low": 0, "high": 0})
+    rows = rows.assign(**{f"bits{i}": bits[i] if i < 2 else [0, 0] for i in range(similar.WORDS)})
+    assert similar._meet(0.7)(rows).empty
+    assert similar._meet(0.7)(rows.assign(bits0=0, bits1=0)).to_numpy().tolist() == [["a", "b"]]
