@@ -36,10 +36,17 @@ def contact_edges(contacts: DataFrame) -> DataFrame:
     return contacts.select("lead_id", F.explode(F.filter(keys, lambda k: k.isNotNull())).alias("key"))
 
 
+def shared_contacts(edges: DataFrame) -> DataFrame:
+    """The edges of keys that several rows have; the others, which are most,
+    link no leads."""
+    shared = edges.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    return edges.join(shared, "key").select("lead_id", "key")
+
+
 def contact_identity_clusters(leads: DataFrame) -> DataFrame:
     """Per lead: the smallest lead_id of its identity cluster and the size
     of that cluster."""
-    nodes = connected_components(contact_edges(normalize_contacts(leads)))
+    nodes = connected_components(shared_contacts(contact_edges(normalize_contacts(leads))))
     members = leads.select("lead_id").distinct().join(nodes.withColumnRenamed("node", "lead_id"), "lead_id", "left")
     members = members.withColumn("root", F.coalesce("root", "lead_id"))
     clusters = members.groupBy("root").agg(F.min("lead_id").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size"))

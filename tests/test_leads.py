@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 
 from telesight.functions.exprs import is_open_status
-from telesight.operators.identity import contact_identity_clusters
+from telesight.operators.identity import contact_identity_clusters, shared_contacts
 from telesight.plans.insights import lead_allocation
 from telesight.operators import similar
 from telesight.operators.similar import misspelt_duplicates
@@ -113,3 +113,9 @@ def test_texts_that_share_a_rare_piece_only_are_told_apart_by_their_bitmaps():
     rows = rows.assign(**{f"bits{i}": bits[i] if i < 2 else [0, 0] for i in range(similar.WORDS)})
     assert similar._meet(0.7)(rows).empty
     assert similar._meet(0.7)(rows.assign(bits0=0, bits1=0)).to_numpy().tolist() == [["a", "b"]]
+
+
+def test_contacts_of_one_lead_are_no_links(spark):
+    edges = [("a", "p:1"), ("b", "p:1"), ("a", "e:a"), ("b", "e:b"), ("c", "p:3")]
+    found = shared_contacts(spark.createDataFrame(edges, "lead_id string, key string")).collect()
+    assert sorted(map(tuple, found)) == [("a", "p:1"), ("b", "p:1")]
