@@ -40,6 +40,12 @@ def test_quarantine_lists_payloads_that_are_no_objects(spark, sf001):
     assert {k: v for k, v in got.items() if k[2] in named} == {k: v for k, v in want.items() if k[2] in named}
 
 
+def test_quarantine_filters_stored_reasons(spark, sf001):
+    """A filter above the parsing would be moved below it and parse each record many times."""
+    plan = jobs.feed_quarantine(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "parse_json" not in plan and "payload" not in plan
+
+
 def test_best_rep_of_the_month_by_revenue(spark, sf001):
     t = jobs._tables(spark, sf001)
     active = {r.bd_id for r in t.bds.collect() if r.status == "Active"}
