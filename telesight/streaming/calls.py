@@ -2,8 +2,9 @@
 
 The call log is append-only and at-least-once: rows arrive days after they
 happened, and some arrive twice. Each micro-batch is appended to a copy of the
-log that is partitioned by call day. The counts of the days it touches are then
-computed again from that copy and replace the stored ones.
+log that is partitioned by call day and has the columns that counts use. The
+counts of the days it touches are then computed again from that copy and replace
+the stored ones.
 
 So no row comes too late to count, no state grows with the busiest rep, and a
 batch that Spark repeats after a restart changes nothing, as repeated calls
@@ -22,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from telesight.functions.exprs import count_if, is_zero_second, lit_date
 from telesight.sources.store import SnapshotStore
-from telesight.sources.tables import SCHEMAS
+from telesight.sources.tables import CALL_FACTS, SCHEMAS
 
 DAY = "call_day"
 NO_DAY = dt.date(1900, 1, 1)  # of calls without a time
@@ -65,11 +66,11 @@ def recount_days(
     with ``counts`` of the days in it; ``time`` is the column of ``counts`` that
     holds the day or hour."""
     log = os.path.join(store.root, "_calls", name)
-    dated = batch.withColumn(DAY, _day_of("call_timestamp"))
+    dated = batch.select(*CALL_FACTS, _day_of("call_timestamp").alias(DAY))
     dated.repartitionByRange(DAY, "call_id").write.mode("append").partitionBy(DAY).parquet(log)
     days = [r[0] for r in dated.select(DAY).distinct().collect()]  # calendar days, which prune the scan
-    calls = store.spark.read.schema(SCHEMAS["calls"]).parquet(log)
-    fresh = counts(calls.filter(F.col(DAY).isin(days)).drop(DAY).distinct())
+    calls = store.spark.read.schema(dated.schema).parquet(log)
+    fresh = counts(calls.filter(F.col(DAY).isin(days)).select(*CALL_FACTS).distinct())
     if store.has(name):
         fresh = store.read(name).filter(~_day_of(time).isin(days)).unionByName(fresh)
     store.publish({name: fresh})

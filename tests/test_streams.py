@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from telesight.operators.derived import lead_aging, rep_daily_calls
 from telesight.operators.sessions import calling_sessions, day_sessions, joined
 from telesight.sources.store import SnapshotStore
-from telesight.sources.tables import load_tables, read_table
+from telesight.sources.tables import CALL_FACTS, load_tables, read_table
 from telesight.streaming import aging
 from telesight.streaming import calls as SC
 from telesight.streaming import ingest as SI
@@ -115,3 +115,10 @@ def test_crm_feed_stream_equals_one_batch_load(spark, sf001):
     L.load_crm(batch, base, feed)
     assert rows(streamed.read("leads"), ["lead_id"]) == rows(batch.read("leads"), ["lead_id"])
     assert rows(streamed.read("calls"), ["call_id"]) == rows(batch.read("calls"), ["call_id"])
+
+
+def test_copy_of_the_call_log_has_only_the_columns_that_counts_use(spark, sf001):
+    store = SnapshotStore(spark, tempfile.mkdtemp(prefix="log-", dir=spark.conf.get("spark.checkpoint.dir")))
+    calls = load_tables(spark, sf001).calls
+    SC.recount_days(store, "counts", rep_daily_calls, "call_date", calls)
+    assert set(spark.read.parquet(os.path.join(store.root, "_calls", "counts")).columns) == {*CALL_FACTS, SC.DAY}
