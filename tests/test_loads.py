@@ -101,3 +101,15 @@ def test_refresh_publishes_complete_tables(spark, sf001):
     assert counts["bd_daily_calls"] == s.read("bd_daily_calls").count() > 0
     assert counts["uncalled_leads"] == s.read("uncalled_leads").count() > 0
     assert os.path.isdir(os.path.join(s.root, "_catalog"))
+
+
+def test_tables_are_laid_out_without_merging_them_twice(spark, sf001):
+    """Ranges would need a sample of the merged rows, for which Spark merges once more."""
+    written = {}
+
+    class Kept:
+        def publish(self, tables, *_):
+            written.update(tables)
+
+    L.publish_tables(Kept(), {"calls": load_tables(spark, sf001).calls})
+    assert "RebalancePartitions" in written["calls"]._jdf.queryExecution().optimizedPlan().toString()
