@@ -67,7 +67,9 @@ def recount_days(
     holds the day or hour."""
     log = os.path.join(store.root, "_calls", name)
     dated = batch.select(*CALL_FACTS, _day_of("call_timestamp").alias(DAY))
-    dated.repartitionByRange(DAY, "call_id").write.mode("append").partitionBy(DAY).parquet(log)
+    # A landed file of an append-only log has calls of few days, so its task writes few
+    # files, and neither a shuffle nor a sample of the batch is needed to lay it out.
+    dated.write.mode("append").partitionBy(DAY).parquet(log)
     days = [r[0] for r in dated.select(DAY).distinct().collect()]  # calendar days, which prune the scan
     calls = store.spark.read.schema(dated.schema).parquet(log)
     fresh = counts(calls.filter(F.col(DAY).isin(days)).select(*CALL_FACTS).distinct())
