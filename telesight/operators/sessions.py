@@ -19,17 +19,17 @@ _SUMS = ["calls", "connected_calls", "call_seconds"]
 def joined(sessions: DataFrame, gap_minutes: int = GAP_MINUTES, unit: str | None = None) -> DataFrame:
     """Sessions put together where one starts at most the gap after the latest
     end before it, among those of a rep that start in the same ``unit`` of time."""
-    keys = ["bd_id"] + ([F.date_trunc(unit, "session_start")] if unit else [])
-    rows = sessions.select("*", F.struct(*keys).alias("_group"))
-    order = Window.partitionBy("_group").orderBy("session_start")
+    # The time comes first, as Spark sorts numbers much faster than texts that begin alike.
+    keys = ["_unit", "bd_id"] if unit else ["bd_id"]
+    rows = sessions.withColumn("_unit", F.date_trunc(unit, "session_start")) if unit else sessions
+    order = Window.partitionBy(*keys).orderBy("session_start")
     ended = F.max("session_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     new = F.col("session_start") > F.col("_ended") + F.expr(f"interval {int(gap_minutes)} minutes")
     rows = rows.withColumn("_ended", ended).withColumn("_number", F.count_if(new).over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    found = rows.groupBy("_group", "_number").agg(
-        F.first("bd_id").alias("bd_id"), F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
-        *[F.sum(c).alias(c) for c in _SUMS],
+    found = rows.groupBy(*keys, "_number").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), *[F.sum(c).alias(c) for c in _SUMS],
     )
-    return found.drop("_group", "_number")
+    return found.select("bd_id", "session_start", "session_end", *_SUMS)
 
 
 def day_sessions(unique_calls: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
