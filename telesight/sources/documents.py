@@ -16,11 +16,12 @@ from collections.abc import Iterator
 from itertools import groupby
 from typing import NamedTuple
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telesight.sources.store import materialize
+
 LISTS = {(), ("rows",), ("leads",), ("query_result", "data", "rows")}  # keys that lead to a record list
 
 _REST = r'[^"\\]*(?:\\.[^"\\]*)*'
@@ -39,6 +40,13 @@ class Documents(NamedTuple):
 
 def outline(text: str, inside: bool) -> tuple[str, bool]:
     """The text without its strings, and whether it ends inside one."""
+    # With escaped characters replaced, every quote left begins or ends a string.
+    parts = ('"' + text if inside else text).replace("\\\\", "\\.").replace('\\"', "\\.").split('"')
+    rest = "".join(parts[::2])
+    if "\\" not in rest:
+        return rest, len(parts) % 2 == 0
+
+    # A backslash outside strings, which no valid document has, escapes nothing.
     ends = [True]
 
     def leave_out(match: re.Match) -> str:
@@ -85,12 +93,15 @@ def _walk(pieces: Iterator[str], inside: bool, depth: int) -> Iterator[tuple[str
     for piece in pieces:
         rest, inside = outline(piece, inside)
         low = depth
-        for bracket in rest:
-            if bracket in "[{":
-                depth += 1
-            elif bracket in "]}":
-                depth -= 1
-                low = min(low, depth)
+        if "]" in rest or "}" in rest:
+            for bracket in rest:
+                if bracket in "[{":
+                    depth += 1
+                elif bracket in "]}":
+                    depth -= 1
+                    low = min(low, depth)
+        else:
+            depth += rest.count("[") + rest.count("{")
         if not inside:
             depth -= 1
         yield piece, not inside, depth, min(low, depth)
@@ -126,23 +137,34 @@ _SURVEY_TYPES = pa.schema([
 ])
 
 
-def _chain(survey: pd.DataFrame) -> pd.DataFrame:
-    """How each part of one document begins, and why the document is unfit."""
-    survey = survey.sort_values(["part", "inside"])
-    ways = {(row.part, row.inside): row for row in survey.itertuples()}
-    inside, depth, number, over, out = False, 0, 0, False, []
-    for part in survey["part"].unique():
-        way = ways[part, inside]
-        out.append((way.file, part, inside, depth, number, over))
-        number += dict(way.closed).get(-depth, 0)
-        over |= depth + way.low < 0
-        inside, depth = way.ends_inside, depth + way.depth
-    firsts = survey.drop_duplicates("part")
-    if firsts["bytes"].sum() > firsts["size"].iloc[0] and not inside:
-        depth += 1  # the last piece had no brace behind it
-    level = firsts["level"].iloc[0]
-    reason = "no_record_list" if not level else "invalid_json" if inside or depth != -level else None
-    return pd.DataFrame(out, columns=[*_PART, "inside", "depth", "number", "over"]).assign(reason=reason)
+def _chain(batches):
+    """How each part of a document begins, and why the document is unfit. The
+    rows of a document follow each other, in the order of its parts."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for file, survey in groupby(rows, key=lambda row: row["file"]):
+        inside, depth, number, over, out = False, 0, 0, False, []
+        level, size, read = None, 0, 0
+        for part, ways in groupby(survey, key=lambda row: row["part"]):
+            ways = {row["inside"]: row for row in ways}
+            way = ways[inside]
+            if not out:
+                level, size = way["level"], way["size"]
+            read += way["bytes"]
+            out.append({"file": file, "part": part, "inside": inside, "depth": depth, "number": number, "over": over})
+            number += dict(way["closed"]).get(-depth, 0)
+            over |= depth + way["low"] < 0
+            inside, depth = way["ends_inside"], depth + way["depth"]
+        if read > size and not inside:
+            depth += 1  # the last piece had no brace behind it
+        reason = "no_record_list" if not level else "invalid_json" if inside or depth != -level else None
+        yield pa.RecordBatch.from_pylist([row | {"reason": reason} for row in out], _BEGINS_TYPES)
+
+
+_BEGINS = "file string, part long, inside boolean, depth long, number long, over boolean, reason string"
+_BEGINS_TYPES = pa.schema([
+    ("file", pa.string()), ("part", pa.int64()), ("inside", pa.bool_()), ("depth", pa.int64()), ("number", pa.int64()), ("over", pa.bool_()),
+    ("reason", pa.string()),
+])
 
 
 def _records(batches):
@@ -177,6 +199,9 @@ def read_documents(spark: SparkSession, path: str | list[str]) -> Documents:
     and those without a record list in their first part, are set aside. What
     stands in a list without being an object makes the next record invalid,
     which the feed's parser sets aside with its position.
+
+    The documents are read twice, here and now: what both readings find is
+    stored until the session ends, so that using the rows reads no document again.
     """
     text = spark.read.option("lineSep", "}").text(path)
     meta = lambda name: F.col(f"_metadata.{name}")
@@ -184,12 +209,12 @@ def read_documents(spark: SparkSession, path: str | list[str]) -> Documents:
         meta("file_path").alias("file"), meta("file_block_start").alias("part"), meta("file_size").alias("size"),
         (F.octet_length("value") + 1).alias("bytes"), "value",
     )
-    begins = pieces.mapInArrow(_survey, _SURVEY).groupBy("file").applyInPandas(
-        _chain, "file string, part long, inside boolean, depth long, number long, over boolean, reason string"
-    )
+    survey = pieces.mapInArrow(_survey, _SURVEY).repartition("file").sortWithinPartitions(*_PART, "inside")
+    begins = materialize(spark, survey.mapInArrow(_chain, _BEGINS), "document-parts")
     # One row for each part, which holds spark.sql.files.maxPartitionBytes of text.
     fit = F.broadcast(begins.where("reason is null").drop("reason"))
     found = pieces.select(*_PART, "value").join(fit, _PART).mapInArrow(_records, "file string, pos long, part long, whole boolean, payload string")
+    found = materialize(spark, found, "document-records")
     cut = found.where("not whole").groupBy("file", "pos").agg(F.sort_array(F.collect_list(F.struct("part", "payload"))).alias("parts"))
     cut = cut.select("file", "pos", F.array_join("parts.payload", "").alias("payload"))
     records = found.where("whole").select("file", "pos", "payload").unionByName(cut)

@@ -9,7 +9,7 @@ import random
 import pytest
 
 from telesight.plans.nightly import REJECTED_SCHEMA, nightly_run
-from telesight.sources.documents import read_documents
+from telesight.sources.documents import outline, read_documents
 from telesight.sources.store import SnapshotStore
 from telesight.sources.tables import load_tables
 
@@ -54,6 +54,23 @@ def test_parts_give_the_records_of_whole_documents(spark, tmp_path, part_bytes):
             assert {at for *_, at in own} <= {dt.datetime(2026, 5, 4, 10, 0, n % 7)}
 
 
+def test_rows_are_used_without_reading_documents_again(spark, tmp_path):
+    document = tmp_path / "20260504T100000.json"
+    document.write_text(json.dumps([{"Lead_id": "1"}]))
+    found = read_documents(spark, str(tmp_path))
+    document.write_text(json.dumps([{"Lead_id": "2"}]))
+    assert [json.loads(r["payload"]) for r in found.rows.collect()] == [{"Lead_id": "1"}]
+
+
+@pytest.mark.parametrize("text, inside, rest, ends_inside", [
+    (r'{"a\\": "b\"}", "c', False, "{: , ", True),
+    (r'd\\", [1', True, ", [1", False),
+    (r'\"{", "e": {', False, '\\, : {', False),
+])
+def test_outline_leaves_out_strings(text, inside, rest, ends_inside):
+    assert outline(text, inside) == (rest, ends_inside)
+
+
 def test_nightly_run_twice(spark, sf001, tmp_path):
     """A made-up lead of a new rep, a record without JSON and a document cut short."""
     crm, txn = tmp_path / "crm", tmp_path / "txn"
